@@ -65,6 +65,12 @@ def action_type_counts(actions: DataFrame) -> DataFrame:
     )
 
 
+def _mean_gap(last: Column, sum_t: Column, n: Column) -> Column:
+    """Mean of ``last - t`` over n times: the numerator is an exact integer,
+    so the result is the correctly rounded mean."""
+    return F.when(n > 0, (last * n - sum_t) / n)
+
+
 def recency_by_type(actions: DataFrame) -> DataFrame:
     """Per (userid, actionType): count and mean, population deviation, least and
     greatest gap in minutes from an action to the user's last action.
@@ -73,14 +79,14 @@ def recency_by_type(actions: DataFrame) -> DataFrame:
     greatest actionTime over all actions.  Rather than attaching ``last`` to
     every row (a window that puts all of a user's actions in one task), raw
     times are aggregated per (user, type) and turned into gaps afterwards:
-    mean gap = last - mean time, least gap = last - greatest time, greatest
+    mean gap = (n · last - Σ time) / n in exact integer arithmetic, least gap = last - greatest time, greatest
     gap = last - least time, and the deviation of gaps equals that of times.
     The NULL-type group is kept until ``last`` is known, since those actions
     count toward it.
     """
     per_type = actions.groupBy("userid", "actionType").agg(
         F.count(F.lit(1)).alias("numact"),
-        F.avg("actionTime").alias("_mean_t"),
+        F.sum("actionTime").alias("_sum_t"),
         F.stddev_pop("actionTime").alias("_std_t"),
         F.min("actionTime").alias("_min_t"),
         F.max("actionTime").alias("_max_t"),
@@ -92,7 +98,7 @@ def recency_by_type(actions: DataFrame) -> DataFrame:
         "userid",
         "actionType",
         "numact",
-        ((F.col("_last") - F.col("_mean_t")) / minutes).alias("avgtact"),
+        (_mean_gap(F.col("_last"), F.col("_sum_t"), F.col("numact")) / minutes).alias("avgtact"),
         (F.col("_std_t") / minutes).alias("stdtact"),
         ((F.col("_last") - F.col("_max_t")) / minutes).alias("mintact"),
         ((F.col("_last") - F.col("_min_t")) / minutes).alias("maxtact"),
@@ -125,7 +131,7 @@ def wide_action_stats(actions: DataFrame, types: tuple[int, ...] = ACTION_TYPES)
         t = F.when(F.col("actionType") == k, F.col("actionTime"))
         aggs += [
             F.count_if(F.col("actionType") == k).alias(f"numact{k}"),
-            F.avg(t).alias(f"_mean{k}"),
+            F.sum(t).alias(f"_sum{k}"),
             F.stddev_pop(t).alias(f"_std{k}"),
             F.min(t).alias(f"_min{k}"),
             F.max(t).alias(f"_max{k}"),
@@ -135,7 +141,7 @@ def wide_action_stats(actions: DataFrame, types: tuple[int, ...] = ACTION_TYPES)
     minutes = F.lit(SECONDS_PER_MINUTE)
     derived: dict[str, Column] = {}
     for k in types:
-        derived[f"avgtact{k}"] = (last - F.col(f"_mean{k}")) / minutes
+        derived[f"avgtact{k}"] = _mean_gap(last, F.col(f"_sum{k}"), F.col(f"numact{k}")) / minutes
         derived[f"stdtact{k}"] = F.col(f"_std{k}") / minutes
         derived[f"mintact{k}"] = (last - F.col(f"_max{k}")) / minutes
         derived[f"maxtact{k}"] = (last - F.col(f"_min{k}")) / minutes

@@ -165,3 +165,193 @@ def clean_comment_text(spark: SparkSession, source_dir: str) -> DataFrame:
         keyword_list("commentsKeyWords").alias("keyword_list"),
     )
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the jobs above, over the raw tables
+# registered as views under their own names.  Each feature is its own
+# filtered aggregate joined to the user list, the shape of the original
+# feature queries, so it checks the merged single-pass plan independently.
+
+_AGE_SQL = "CASE WHEN p.age IS NULL THEN -1 ELSE CAST(regexp_extract(p.age, '^([0-9]+)后$', 1) AS INTEGER) END"
+
+
+def _features_body(labelled: bool, action_filter: str = "true", order_filter: str = "true") -> str:
+    response = "CAST(coalesce(l.orderType, 0) AS INTEGER) AS response, " if labelled else ""
+    label_join = "LEFT JOIN clean_labels l ON l.userid = p.userid" if labelled else ""
+    return f"""
+, acts AS (SELECT * FROM clean_actions WHERE {action_filter})
+, ords AS (SELECT * FROM clean_orders WHERE {order_filter})
+, hist AS (SELECT o.userid, o.orderType, c.rating, c.orderid IS NOT NULL AS has_comment
+           FROM ords o LEFT JOIN clean_comments c ON o.orderid = c.orderid)
+, f_bought1 AS (SELECT userid, count(*) AS v FROM hist WHERE orderType = 1 GROUP BY userid)
+, f_bought0 AS (SELECT userid, count(*) AS v FROM hist WHERE orderType = 0 AND has_comment GROUP BY userid)
+, f_ordnum AS (SELECT userid, count(*) AS v FROM hist GROUP BY userid)
+, f_avgrt AS (SELECT userid, avg(rating) AS v FROM hist WHERE rating IS NOT NULL GROUP BY userid)
+, f_cmtnum AS (SELECT userid, count(*) AS v FROM hist WHERE has_comment GROUP BY userid)
+, f_maxact AS (SELECT userid, max(actionType) AS v FROM acts GROUP BY userid)
+, f_numactall AS (SELECT userid, count(*) AS v FROM acts GROUP BY userid)
+, f_numact24 AS (SELECT userid, count(*) AS v FROM acts WHERE actionType >= 2 AND actionType <= 4 GROUP BY userid)
+, f_numact59 AS (SELECT userid, count(*) AS v FROM acts WHERE actionType >= 5 AND actionType <= 9 GROUP BY userid)
+SELECT {response}p.userid,
+       CAST(coalesce(k.code, -1) AS INTEGER) AS province,
+       {_AGE_SQL} AS age,
+       coalesce(b1.v, 0) > 0 AS bought1,
+       coalesce(b0.v, 0) > 0 AS bought0,
+       CAST(coalesce(o.v, 0) AS BIGINT) AS ordnum,
+       CAST(coalesce(ar.v, 0) AS DOUBLE) AS avgrt,
+       CAST(coalesce(cm.v, 0) AS BIGINT) AS cmtnum,
+       CAST(coalesce(mx.v, 0) AS INTEGER) AS maxact,
+       CAST(coalesce(na.v, 0) AS BIGINT) AS numactall,
+       CAST(coalesce(n24.v, 0) AS BIGINT) AS numact24,
+       CAST(coalesce(n59.v, 0) AS BIGINT) AS numact59,
+       coalesce(mx.v, 0) >= 5 AS act59,
+       CASE WHEN coalesce(n24.v, 0) = 0 THEN NULL ELSE coalesce(o.v, 0) / n24.v END AS ordrate24,
+       CASE WHEN coalesce(n59.v, 0) = 0 THEN NULL ELSE coalesce(o.v, 0) / n59.v END AS ordrate59,
+       CASE WHEN coalesce(na.v, 0) = 0 THEN NULL ELSE coalesce(o.v, 0) / na.v END AS ordrateall
+FROM clean_profiles p
+{label_join}
+LEFT JOIN codes k ON k.province = p.province
+LEFT JOIN f_bought1 b1 ON b1.userid = p.userid
+LEFT JOIN f_bought0 b0 ON b0.userid = p.userid
+LEFT JOIN f_ordnum o ON o.userid = p.userid
+LEFT JOIN f_avgrt ar ON ar.userid = p.userid
+LEFT JOIN f_cmtnum cm ON cm.userid = p.userid
+LEFT JOIN f_maxact mx ON mx.userid = p.userid
+LEFT JOIN f_numactall na ON na.userid = p.userid
+LEFT JOIN f_numact24 n24 ON n24.userid = p.userid
+LEFT JOIN f_numact59 n59 ON n59.userid = p.userid
+"""
+
+
+def _sql(body: str, split: str = "train") -> str:
+    from wayfare.plans.ingest_jobs import with_cleaned_sql
+
+    # The cleaned-table CTEs end without a trailing comma; bodies that add
+    # CTEs start with ", name AS (...)".
+    return with_cleaned_sql(body, split)
+
+
+USER_FEATURES_SQL = _sql(_features_body(labelled=True))
+USER_FEATURES_TEST_SQL = _sql(_features_body(labelled=False), "test")
+USER_FEATURES_AS_OF_SQL = _sql(
+    _features_body(
+        labelled=True,
+        action_filter=f"actionTime < {DEFAULT_CUTOFF}",
+        order_filter=f"orderTime < {DEFAULT_CUTOFF}",
+    )
+)
+
+BUILD_USER_BASE_SQL = _sql("""
+SELECT CAST(l.orderType AS INTEGER) AS response, p.userid, p.gender, p.province, p.age,
+       (SELECT max(a.actionTime) FROM clean_actions a WHERE a.userid = p.userid) AS lstacttime
+FROM clean_profiles p LEFT JOIN clean_labels l ON l.userid = p.userid
+""")
+
+BUILD_ORDER_DETAIL_SQL = _sql("""
+, base AS (SELECT p.userid, (SELECT max(a.actionTime) FROM clean_actions a WHERE a.userid = p.userid) AS lstacttime
+           FROM clean_profiles p)
+SELECT o.userid, o.orderid, o.orderTime, o.orderType, o.city, o.country, o.continent, b.lstacttime,
+       c.rating, c.tags, c.commentsKeyWords, c.orderid IS NOT NULL AS has_comment
+FROM clean_orders o
+LEFT JOIN clean_comments c ON c.orderid = o.orderid
+LEFT JOIN base b ON b.userid = o.userid
+""")
+
+BUILD_ACTION_DETAIL_SQL = _sql("""
+, base AS (SELECT p.userid, (SELECT max(a.actionTime) FROM clean_actions a WHERE a.userid = p.userid) AS lstacttime
+           FROM clean_profiles p)
+SELECT a.userid, a.actionType, a.actionTime, b.lstacttime
+FROM clean_actions a LEFT JOIN base b ON b.userid = a.userid
+""")
+
+PROVINCE_CODES_SQL = _sql("SELECT province, code FROM codes")
+
+ENCODE_PROFILES_SQL = _sql(f"""
+SELECT p.userid, p.gender, CAST(coalesce(k.code, -1) AS INTEGER) AS province, {_AGE_SQL} AS age
+FROM clean_profiles p LEFT JOIN codes k ON k.province = p.province
+""")
+
+ORDER_STATS_BY_USER_SQL = _sql("""
+, hist AS (SELECT o.userid, o.orderType, c.rating, c.orderid IS NOT NULL AS has_comment
+           FROM clean_orders o LEFT JOIN clean_comments c ON o.orderid = c.orderid)
+SELECT userid,
+       CAST(count(*) AS BIGINT) AS ordnum,
+       CAST(count(CASE WHEN orderType = 1 THEN 1 END) AS BIGINT) AS n_type1,
+       CAST(count(CASE WHEN orderType = 0 AND has_comment THEN 1 END) AS BIGINT) AS n_type0_reviewed,
+       CAST(count(CASE WHEN has_comment THEN 1 END) AS BIGINT) AS cmtnum,
+       avg(rating) AS avgrt
+FROM hist GROUP BY userid
+""")
+
+ACTION_STATS_BY_USER_SQL = _sql("""
+SELECT userid, max(actionTime) AS lstacttime, max(actionType) AS maxact,
+       CAST(count(*) AS BIGINT) AS numactall,
+       CAST(count(CASE WHEN actionType BETWEEN 2 AND 4 THEN 1 END) AS BIGINT) AS numact24,
+       CAST(count(CASE WHEN actionType BETWEEN 5 AND 9 THEN 1 END) AS BIGINT) AS numact59
+FROM clean_actions GROUP BY userid
+""")
+
+ACTION_TYPE_COUNTS_SQL = _sql("""
+SELECT userid, actionType, CAST(count(*) AS BIGINT) AS numact
+FROM clean_actions WHERE actionType IS NOT NULL GROUP BY userid, actionType
+""")
+
+RECENCY_STATS_BY_TYPE_SQL = _sql("""
+, gaps AS (SELECT userid, actionType, max(actionTime) OVER (PARTITION BY userid) - actionTime AS gap
+           FROM clean_actions)
+SELECT userid, actionType, CAST(count(*) AS BIGINT) AS numact,
+       avg(gap) / 60 AS avgtact, stddev_pop(gap) / 60 AS stdtact,
+       min(gap) / 60.0 AS mintact, max(gap) / 60.0 AS maxtact
+FROM gaps WHERE actionType IS NOT NULL GROUP BY userid, actionType
+""")
+
+ORPHAN_COMMENTS_SQL = _sql("""
+SELECT c.orderid, c.userid, c.rating FROM clean_comments c
+WHERE NOT EXISTS (SELECT 1 FROM clean_orders o WHERE o.orderid = c.orderid)
+""")
+
+COMMENT_USER_MISMATCH_SQL = _sql("""
+SELECT c.orderid, o.userid AS order_userid, c.userid AS comment_userid
+FROM clean_comments c JOIN clean_orders o ON o.orderid = c.orderid
+WHERE o.userid <> c.userid
+""")
+
+ACTIONS_WITHOUT_PROFILE_SQL = _sql("""
+SELECT userid, CAST(count(*) AS BIGINT) AS numactall, max(actionTime) AS lstacttime
+FROM clean_actions a
+WHERE NOT EXISTS (SELECT 1 FROM clean_profiles p WHERE p.userid = a.userid)
+GROUP BY userid
+""")
+
+USERS_WITHOUT_LABEL_SQL = _sql("""
+SELECT p.userid, EXISTS (SELECT 1 FROM future_orders f WHERE f.userid = p.userid) AS had_raw_rows
+FROM clean_profiles p
+WHERE NOT EXISTS (SELECT 1 FROM clean_labels l WHERE l.userid = p.userid)
+""")
+
+FORMAT_ACTION_TIMES_SQL = _sql("""
+SELECT userid, actionType, actionTime,
+       strftime(timezone('Asia/Shanghai', to_timestamp(actionTime)), '%Y%m%d %H:%M:%S') AS local_time
+FROM clean_actions
+""")
+
+_ITEM_STRIP = (
+    "regexp_replace(x, '^[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}"
+    "\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+|[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}"
+    "\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+$', '', 'g')"
+)
+
+CLEAN_COMMENT_TEXT_SQL = _sql(f"""
+SELECT orderid, userid,
+       list_filter(list_transform(string_split(tags, '|'), lambda x: {_ITEM_STRIP}), lambda x: length(x) > 0) AS tag_list,
+       list_filter(list_transform(string_split(commentsKeyWords, ','), lambda x: {_ITEM_STRIP}),
+                   lambda x: length(x) > 0) AS keyword_list
+FROM clean_comments
+""")
+
+SINK_IF_ABSENT_SQL = _sql("SELECT * FROM clean_profiles")
+
+REPLACE_TABLE_STAGED_SQL = _sql(
+    "SELECT response, userid, ordnum FROM (" + _features_body(labelled=True).replace("\n, acts", "WITH acts", 1) + ")"
+)
