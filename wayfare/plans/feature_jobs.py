@@ -14,6 +14,7 @@ from wayfare.functions.time import DEFAULT_ZONE, format_epoch
 from wayfare.operators import aggregates, detail, encode, features, quality
 from wayfare.plans.load import cleaned, split_tables, training_codes
 from wayfare.plans.warehouse import warehouse_for
+from wayfare.sources.raw import table_path
 from wayfare.sources.schemas import ACTIONS, COMMENTS, LABELS, ORDERS, PROFILES
 
 # 2017-08-01 00:00 UTC: default cut-off for point-in-time features.
@@ -65,16 +66,42 @@ def user_features_frame(spark: SparkSession, source_dir: str, split: str = "trai
     return features.user_features(split_tables(spark, source_dir, split), training_codes(spark, source_dir))
 
 
+# Bump when the feature definitions change, so stored tables are rebuilt.
+FEATURES_VERSION = "1"
+
+
+def _features_key(spark: SparkSession, source_dir: str, split: str) -> str:
+    specs = (PROFILES, ACTIONS, ORDERS, COMMENTS) + ((LABELS,) if split == "train" else ())
+    inputs = [table_path(source_dir, s, split) for s in specs] + [table_path(source_dir, PROFILES, "train")]
+    return f"{FEATURES_VERSION}:{warehouse_for(spark, source_dir).source_fingerprint(inputs)}"
+
+
+def _store_features(spark: SparkSession, source_dir: str, split: str) -> DataFrame:
+    wh = warehouse_for(spark, source_dir)
+    key = _features_key(spark, source_dir, split)
+    stored = wh.replace(user_features_frame(spark, source_dir, split), split, "user_features")
+    wh.mark_stage(f"user_features_{split}", key)
+    return stored
+
+
 def user_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 17-column training feature table, stored as ``train/user_features``."""
-    out = user_features_frame(spark, source_dir, "train")
-    return warehouse_for(spark, source_dir).replace(out, "train", "user_features")
+    return _store_features(spark, source_dir, "train")
 
 
 def user_features_test(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 16-column scoring-split feature table, stored as ``test/user_features``."""
-    out = user_features_frame(spark, source_dir, "test")
-    return warehouse_for(spark, source_dir).replace(out, "test", "user_features")
+    return _store_features(spark, source_dir, "test")
+
+
+def current_user_features(spark: SparkSession, source_dir: str, split: str = "train") -> DataFrame:
+    """The stored feature table of a split, rebuilt only when its raw inputs
+    (file names, sizes, modification times) or the feature version changed."""
+    wh = warehouse_for(spark, source_dir)
+    key = _features_key(spark, source_dir, split)
+    if wh.exists(split, "user_features") and wh.stage_done(f"user_features_{split}", key):
+        return wh.read(split, "user_features")
+    return _store_features(spark, source_dir, split)
 
 
 def user_features_wide(spark: SparkSession, source_dir: str, split: str = "train") -> DataFrame:
