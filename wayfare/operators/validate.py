@@ -18,8 +18,7 @@ a massively repeated row is combined before it is shuffled):
    clash set is joined back to the distinct rows; it is normally tiny, and
    adaptive execution turns that join into a broadcast at run time once the
    measured size is below the broadcast threshold (a sort-merge join with
-   skew splitting otherwise).  Rows with a NULL key cannot clash and bypass
-   the join, so they never pile up in the NULL-key partition.
+   skew splitting otherwise).  Rows with a NULL key cannot clash.
 """
 
 from __future__ import annotations
@@ -69,21 +68,27 @@ def annotate(raw: DataFrame, spec: TableSpec) -> DataFrame:
     For labels the key clash is judged among rows that pass the row rules
     (a user whose valid rows hold two labels); for the other tables every
     distinct row with a non-NULL key takes part, whatever its other values.
+
+    Both branches below read the same ``distinct`` subtree with no filter
+    pushed into it, so Spark reuses one scan and one shuffle for them.  The
+    clash condition refers to the aggregate's own output, which keeps the
+    optimizer from pushing a key filter below it (that would make the two
+    subtrees differ and double the scan).  The group of NULL keys is
+    combined map-side like any other and then dropped.
     """
     distinct = collapse_repeats(raw, spec)
     row_bad = null_required(spec) | negative(spec)
-
-    keyed = distinct.where(key_present(spec))
-    candidates = keyed.where(~row_bad) if spec is LABELS else keyed
+    counted = F.count_if(~row_bad) if spec is LABELS else F.count(F.lit(1))
     clashes = (
-        candidates.groupBy(*spec.key)
-        .agg(F.count(F.lit(1)).alias("_key_rows"))
-        .where(F.col("_key_rows") > 1)
+        distinct.groupBy(*spec.key)
+        .agg(counted.alias("_key_rows"), F.min(key_present(spec).cast("int")).alias("_key_ok"))
+        .where(F.col("_key_rows") * F.col("_key_ok") > 1)
         .select(*spec.key, F.lit(True).alias("_clash"))
     )
-    with_key = keyed.join(clashes, on=list(spec.key), how="left")
-    without_key = distinct.where(~key_present(spec)).withColumn("_clash", F.lit(None).cast("boolean"))
-    both = with_key.unionByName(without_key)
+    # A left join: rows with a NULL key never match.  Adaptive execution
+    # broadcasts the (normally small) clash set, or splits a skewed
+    # partition, such as the one holding NULL keys, when it is large.
+    both = distinct.join(clashes, on=list(spec.key), how="left")
 
     rules = F.array_compact(
         F.array(
@@ -95,17 +100,53 @@ def annotate(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return both.select(*spec.columns, COPIES, rules.alias(RULE_LIST))
 
 
+def clean_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """The valid rows alone, in one linear plan.
+
+    After collapsing repeats, a second aggregation by key keeps a key only
+    when it holds exactly one distinct row (one valid row, for labels) that
+    passes the row rules; that row's values are read back from the
+    aggregate, since a one-row group determines them.  Both aggregations
+    combine map-side, so a hot key or a hot repeated row is reduced before it
+    is shuffled, and filters that consumers add (say, non-NULL userid) push
+    straight into the single scan.
+    """
+    distinct = collapse_repeats(raw, spec)
+    row_ok = ~(null_required(spec) | negative(spec))
+    others = [c for c in spec.columns if c not in spec.key]
+    if spec is LABELS:
+        # One distinct valid row per user; invalid rows of the user do not count.
+        grouped = distinct.groupBy(*spec.key).agg(
+            F.count_if(row_ok).alias("_n"),
+            *[F.max(F.when(row_ok, F.col(c))).alias(c) for c in others],
+        )
+        kept = grouped.where((F.col("_n") == 1) & key_present(spec))
+    else:
+        grouped = distinct.groupBy(*spec.key).agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min(row_ok.cast("int")).alias("_ok"),
+            *[F.first(c).alias(c) for c in others],
+        )
+        kept = grouped.where((F.col("_n") == 1) & (F.col("_ok") == 1) & key_present(spec))
+    return kept.select(*spec.columns)
+
+
 @dataclass
 class Validated:
     """Result of validating one raw table."""
 
-    annotated: DataFrame
+    raw: DataFrame
+    spec: TableSpec
+
+    @property
+    def annotated(self) -> DataFrame:
+        """Every distinct row with its copy count and rules (see :func:`annotate`)."""
+        return annotate(self.raw, self.spec)
 
     @property
     def clean(self) -> DataFrame:
         """Valid rows, one per distinct row, with the declared columns only."""
-        cols = [c for c in self.annotated.columns if c not in (COPIES, RULE_LIST)]
-        return self.annotated.where(F.size(RULE_LIST) == 0).select(*cols)
+        return clean_rows(self.raw, self.spec)
 
     @property
     def quarantine(self) -> DataFrame:
@@ -114,7 +155,7 @@ class Validated:
 
 
 def validate(raw: DataFrame, spec: TableSpec) -> Validated:
-    return Validated(annotate(raw, spec))
+    return Validated(raw, spec)
 
 
 def violation_counts(annotated: DataFrame, table_name: str) -> DataFrame:

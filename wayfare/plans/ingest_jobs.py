@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.operators.ingest import ingest
@@ -27,17 +26,15 @@ QUARANTINE_SUFFIX = "_quarantine"
 def run_ingest(
     spark: SparkSession, source_dir: str, spec: TableSpec, split: str, warehouse: Warehouse
 ) -> DataFrame:
-    """Validate, clean and store one raw table; returns the stored cleaned table."""
+    """Validate, clean and store one raw table; returns the stored cleaned table.
+
+    The quarantine comes from the annotated rows (every distinct row with
+    its rules); the clean table from the linear valid-rows plan.  Both are
+    the same judgement, stated two ways.
+    """
     result = ingest(read_raw(spark, source_dir, spec, split), spec)
-    # Both outputs derive from one annotated pass; keep it for the second write
-    # instead of re-reading and re-shuffling the source.
-    annotated = result.annotated.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        warehouse.replace(result.quarantine, split, spec.name + QUARANTINE_SUFFIX)
-        stored = warehouse.replace(result.clean, split, spec.name)
-    finally:
-        annotated.unpersist()
-    return stored
+    warehouse.replace(result.quarantine, split, spec.name + QUARANTINE_SUFFIX)
+    return warehouse.replace(result.clean, split, spec.name)
 
 
 def ingest_actions(spark: SparkSession, source_dir: str, split: str = "train") -> DataFrame:
