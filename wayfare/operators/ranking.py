@@ -16,22 +16,26 @@ def dense_codes(values: DataFrame, column: str, code: str = "code") -> DataFrame
     """Number the distinct non-NULL values of ``column`` from 0 in ascending order.
 
     String order is Spark's binary UTF-8 order, which equals Unicode code
-    point order.
+    point order.  After range partitioning and sorting each partition,
+    ``monotonically_increasing_id`` is (partition << 33) + position within
+    the partition, which gives the local number with no further shuffle.
     """
     distinct = values.select(column).where(F.col(column).isNotNull()).distinct()
-    ranged = distinct.repartitionByRange(column).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(column)) - 1
+    ranged = distinct.repartitionByRange(column).sortWithinPartitions(column)
+    local = ranged.select(column, F.monotonically_increasing_id().alias("_id")).select(
+        column,
+        F.shiftright("_id", 33).cast("int").alias("_part"),
+        F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_local"),
     )
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
-        (
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
     )
     return local.join(F.broadcast(offsets), "_part").select(
-        column, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int").alias(code)
+        column, (F.col("_offset") + F.col("_local")).cast("int").alias(code)
     )
 
 

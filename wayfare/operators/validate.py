@@ -76,7 +76,11 @@ def annotate(raw: DataFrame, spec: TableSpec) -> DataFrame:
     subtrees differ and double the scan).  The group of NULL keys is
     combined map-side like any other and then dropped.
     """
-    distinct = collapse_repeats(raw, spec)
+    return annotate_distinct(collapse_repeats(raw, spec), spec)
+
+
+def annotate_distinct(distinct: DataFrame, spec: TableSpec) -> DataFrame:
+    """:func:`annotate` over rows already collapsed by :func:`collapse_repeats`."""
     row_bad = null_required(spec) | negative(spec)
     counted = F.count_if(~row_bad) if spec is LABELS else F.count(F.lit(1))
     clashes = (
@@ -111,7 +115,11 @@ def clean_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     is shuffled, and filters that consumers add (say, non-NULL userid) push
     straight into the single scan.
     """
-    distinct = collapse_repeats(raw, spec)
+    return clean_distinct(collapse_repeats(raw, spec), spec)
+
+
+def clean_distinct(distinct: DataFrame, spec: TableSpec) -> DataFrame:
+    """:func:`clean_rows` over rows already collapsed by :func:`collapse_repeats`."""
     row_ok = ~(null_required(spec) | negative(spec))
     others = [c for c in spec.columns if c not in spec.key]
     if spec is LABELS:

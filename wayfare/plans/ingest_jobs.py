@@ -12,10 +12,18 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-
-from wayfare.operators.ingest import ingest
-from wayfare.operators.validate import violation_counts
+from pyspark.sql import functions as F
+
+from wayfare.operators.ingest import clean_columns, ingest
+from wayfare.operators.validate import (
+    RULE_LIST,
+    annotate_distinct,
+    clean_distinct,
+    collapse_repeats,
+    violation_counts,
+)
 from wayfare.plans.warehouse import Warehouse, warehouse_for
 from wayfare.sources.raw import read_raw
 from wayfare.sources.schemas import ACTIONS, COMMENTS, LABELS, ORDERS, PROFILES, TableSpec
@@ -28,13 +36,19 @@ def run_ingest(
 ) -> DataFrame:
     """Validate, clean and store one raw table; returns the stored cleaned table.
 
-    The quarantine comes from the annotated rows (every distinct row with
-    its rules); the clean table from the linear valid-rows plan.  Both are
-    the same judgement, stated two ways.
+    The raw table is read and its repeats collapsed once; the distinct rows
+    are kept (memory, spilling to disk) for the two writes: the quarantine
+    from the annotated rows, the clean table from the per-key aggregate.
     """
-    result = ingest(read_raw(spark, source_dir, spec, split), spec)
-    warehouse.replace(result.quarantine, split, spec.name + QUARANTINE_SUFFIX)
-    return warehouse.replace(result.clean, split, spec.name)
+    distinct = collapse_repeats(read_raw(spark, source_dir, spec, split), spec)
+    distinct = distinct.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quarantine = annotate_distinct(distinct, spec).where(F.size(RULE_LIST) > 0)
+        warehouse.replace(quarantine, split, spec.name + QUARANTINE_SUFFIX)
+        clean = clean_columns(clean_distinct(distinct, spec), spec)
+        return warehouse.replace(clean, split, spec.name)
+    finally:
+        distinct.unpersist()
 
 
 def ingest_actions(spark: SparkSession, source_dir: str, split: str = "train") -> DataFrame:
