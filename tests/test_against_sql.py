@@ -13,6 +13,7 @@ LAZY_CASES = [
     (fj.encode_profiles, fj.ENCODE_PROFILES_SQL, 6),
     (fj.user_features_frame, fj.USER_FEATURES_SQL, 6),
     (fj.user_features_as_of, fj.USER_FEATURES_AS_OF_SQL, 6),
+    (fj.user_features_wide, fj.USER_FEATURES_WIDE_SQL, 4),
     (fj.order_stats_by_user, fj.ORDER_STATS_BY_USER_SQL, 6),
     (fj.action_stats_by_user, fj.ACTION_STATS_BY_USER_SQL, 6),
     (fj.action_type_counts, fj.ACTION_TYPE_COUNTS_SQL, 6),

@@ -13,6 +13,7 @@ from wayfare.functions.text import keyword_list, tag_list
 from wayfare.functions.time import DEFAULT_ZONE, format_epoch
 from wayfare.operators import aggregates, detail, encode, features, quality
 from wayfare.plans.load import cleaned, split_tables, training_codes
+from wayfare.sources.schemas import FEATURE_COLUMNS
 from wayfare.plans.warehouse import warehouse_for
 from wayfare.sources.raw import table_path
 from wayfare.sources.schemas import ACTIONS, COMMENTS, LABELS, ORDERS, PROFILES
@@ -382,3 +383,41 @@ SINK_IF_ABSENT_SQL = _sql("SELECT * FROM clean_profiles")
 REPLACE_TABLE_STAGED_SQL = _sql(
     "SELECT response, userid, ordnum FROM (" + _features_body(labelled=True).replace("\n, acts", "WITH acts", 1) + ")"
 )
+
+
+def _wide_sql() -> str:
+    from wayfare.operators.aggregates import ACTION_TYPES, wide_action_columns
+
+    per_type = []
+    for k in ACTION_TYPES:
+        where = f"FROM gaps WHERE actionType = {k} GROUP BY userid"
+        per_type += [
+            f"t_numact{k} AS (SELECT userid, count(*) AS v {where})",
+            f"t_avgtact{k} AS (SELECT userid, avg(gap) / 60 AS v {where})",
+            f"t_stdtact{k} AS (SELECT userid, stddev_pop(gap) / 60 AS v {where})",
+            f"t_mintact{k} AS (SELECT userid, min(gap) / 60.0 AS v {where})",
+            f"t_maxtact{k} AS (SELECT userid, max(gap) / 60.0 AS v {where})",
+        ]
+    wide = wide_action_columns()
+    selects = ", ".join(
+        f"CAST(coalesce({c}.v, 0) AS {'BIGINT' if c.startswith('numact') else 'DOUBLE'}) AS {c}" for c in wide
+    )
+    joins = "\n".join(f"LEFT JOIN t_{c} {c} ON {c}.userid = f.userid" for c in wide)
+    head = ", ".join(f"f.{c}" for c in FEATURE_COLUMNS[: FEATURE_COLUMNS.index("numact59") + 1])
+    tail = ", ".join(f"f.{c}" for c in FEATURE_COLUMNS[FEATURE_COLUMNS.index("numact59") + 1 :])
+    narrow = _features_body(labelled=True)
+    return _sql(
+        f"""
+, gaps AS (SELECT a.userid, a.actionType,
+                  (SELECT max(b.actionTime) FROM clean_actions b WHERE b.userid = a.userid) - a.actionTime AS gap
+           FROM clean_actions a),
+{", ".join(per_type)},
+f AS ({narrow.replace(chr(10) + ", acts", "WITH acts", 1)})
+SELECT {head}, {selects}, {tail}
+FROM f
+{joins}
+"""
+    )
+
+
+USER_FEATURES_WIDE_SQL = _wide_sql()
