@@ -132,6 +132,10 @@ class Warehouse:
             return self.append(df, namespace, name), "appended" if existed else "created"
         return self.replace(df, namespace, name), "replaced" if existed else "created"
 
+    def materialize(self, sql_text: str, namespace: str, name: str) -> DataFrame:
+        """Run a SQL query over the session's views and store its result as a table."""
+        return self.replace(self.spark.sql(sql_text), namespace, name)
+
     def create_if_absent(self, df: DataFrame, namespace: str, name: str) -> tuple[DataFrame, bool]:
         table, outcome = self.write(df, namespace, name, "ignore")
         return table, outcome == "created"
