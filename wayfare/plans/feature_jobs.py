@@ -59,11 +59,13 @@ def province_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def encode_profiles(spark: SparkSession, source_dir: str, split: str = "train") -> DataFrame:
+    """Profiles of a split with province coded by the training dictionary and age as a decade."""
     return encode.encode_profiles(cleaned(spark, source_dir, PROFILES, split), training_codes(spark, source_dir))
 
 
 # -- feature tables ---------------------------------------------------------
 def user_features_frame(spark: SparkSession, source_dir: str, split: str = "train") -> DataFrame:
+    """The feature rows of a split as a lazy plan over the raw tables (nothing stored)."""
     return features.user_features(split_tables(spark, source_dir, split), training_codes(spark, source_dir))
 
 
@@ -142,35 +144,43 @@ def custom_sql_features(
 
 # -- per-user statistics ----------------------------------------------------
 def order_stats_by_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per ordering user: order count, type-1 orders, reviewed type-0 orders, reviews, mean rating."""
     return aggregates.order_stats(cleaned(spark, source_dir, ORDERS), cleaned(spark, source_dir, COMMENTS))
 
 
 def action_stats_by_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per acting user: last action time, highest type, action count and the two band counts."""
     return aggregates.action_stats(cleaned(spark, source_dir, ACTIONS))
 
 
 def action_type_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Actions per user and non-NULL type, in long form."""
     return aggregates.action_type_counts(cleaned(spark, source_dir, ACTIONS))
 
 
 def recency_stats_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user and type: count and mean, deviation, least and greatest minutes to the last action."""
     return aggregates.recency_by_type(cleaned(spark, source_dir, ACTIONS))
 
 
 # -- data quality reports ---------------------------------------------------
 def orphan_comments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews whose order is not among the cleaned orders (quarantined orders count as missing)."""
     return quality.orphan_comments(cleaned(spark, source_dir, COMMENTS), cleaned(spark, source_dir, ORDERS))
 
 
 def comment_user_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews attached by orderid to an order of a different user."""
     return quality.comment_user_mismatch(cleaned(spark, source_dir, COMMENTS), cleaned(spark, source_dir, ORDERS))
 
 
 def actions_without_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Acting users with no profile, with their action count and last action time."""
     return quality.actions_without_profile(cleaned(spark, source_dir, ACTIONS), cleaned(spark, source_dir, PROFILES))
 
 
 def users_without_label(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profiled users without a usable label, and whether the raw labels named them."""
     from wayfare.sources.raw import read_raw
 
     return quality.users_without_label(
@@ -180,11 +190,13 @@ def users_without_label(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- text and time renderings -----------------------------------------------
 def format_action_times(spark: SparkSession, source_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Each cleaned action with its time as ``yyyyMMdd HH:mm:ss`` wall-clock text in ``zone``."""
     actions = cleaned(spark, source_dir, ACTIONS)
     return actions.select("userid", "actionType", "actionTime", format_epoch("actionTime", zone).alias("local_time"))
 
 
 def clean_comment_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each cleaned review with its tags and keywords as lists of trimmed, non-empty items."""
     comments = cleaned(spark, source_dir, COMMENTS)
     return comments.select(
         "orderid",

@@ -16,10 +16,12 @@ from wayfare.sources.schemas import ACTIONS, COMMENTS, LABELS, ORDERS, PROFILES,
 
 
 def ingested(spark: SparkSession, source_dir: str, spec: TableSpec, split: str = "train") -> Ingested:
+    """The validation of one raw table: clean rows and quarantine, both lazy."""
     return ingest(read_raw(spark, source_dir, spec, split), spec)
 
 
 def cleaned(spark: SparkSession, source_dir: str, spec: TableSpec, split: str = "train") -> DataFrame:
+    """The valid, text-cleaned rows of one raw table, as ingest keeps them."""
     return ingested(spark, source_dir, spec, split).clean
 
 

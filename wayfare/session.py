@@ -22,6 +22,7 @@ RECOMMENDED_CONF = {
 def build_session(
     master: str | None = None, app_name: str = "wayfare", conf: dict[str, str] | None = None
 ) -> SparkSession:
+    """A session with the recommended settings plus ``conf``; ``master`` only for local runs."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

@@ -21,6 +21,7 @@ from wayfare.sources.schemas import TABLES, TableSpec
 
 
 def read_csv(spark: SparkSession, path: str, table: str | TableSpec) -> DataFrame:
+    """Read one exported table with its declared header and types."""
     spec = TABLES[table] if isinstance(table, str) else table
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in spec.schema.fields])
     reader = (
