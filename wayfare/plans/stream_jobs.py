@@ -198,6 +198,12 @@ def stream_feature_upsert(
     order) and (c) the users of the orders its reviews attach to.  Feature
     rows of those buckets are recomputed and swapped in.  The table starts
     with one row per profile, so users without activity are present.
+
+    Clean orders are also kept bucketed by userid (``orders_by_user``),
+    maintained incrementally: a batch's orderids are removed from the
+    touched user buckets and their current clean rows put back.  A feature
+    recomputation then reads only the touched buckets of actions and orders;
+    reviews are matched to those orders by orderid.
     """
     wh = warehouse_for(spark, source_dir)
     root = _stream_root(spark, source_dir, "feature_upsert")
@@ -210,19 +216,24 @@ def stream_feature_upsert(
     ords = StreamedTable.at(spark, root, ORDERS, buckets)
     cmts = StreamedTable.at(spark, root, COMMENTS, buckets)
     table = BucketedTable(spark, f"{root}/user_features", FEATURE_SCHEMA, buckets)
+    orders_by_user = BucketedTable(spark, f"{root}/orders_by_user", ORDERS.schema, buckets)
 
     def by_user(df: DataFrame) -> DataFrame:
         return df.withColumn(BUCKET, bucket_of("userid", buckets))
 
     def features_for(user_buckets: list[int] | None) -> DataFrame:
-        prof = profiles if user_buckets is None else profiles.where(bucket_of("userid", buckets).isin(user_buckets))
-        orders = ords.clean.rows()
-        if user_buckets is not None:
-            orders = orders.where(bucket_of("userid", buckets).isin(user_buckets))
-        actions = acts.clean.rows() if user_buckets is None else acts.clean.read(user_buckets).drop(BUCKET)
-        tables = SplitTables(prof, actions, orders, cmts.clean.rows(), labels)
+        if user_buckets is None:
+            prof, actions, orders = profiles, acts.clean.rows(), orders_by_user.rows()
+        else:
+            prof = profiles.where(bucket_of("userid", buckets).isin(user_buckets))
+            actions = acts.clean.read(user_buckets).drop(BUCKET)
+            orders = orders_by_user.read(user_buckets).drop(BUCKET)
+        reviews = cmts.clean.rows().join(orders.select("orderid"), "orderid", "left_semi")
+        tables = SplitTables(prof, actions, orders, reviews, labels)
         return by_user(user_features(tables, codes))
 
+    if not orders_by_user.exists():
+        orders_by_user.replace_all(by_user(ords.clean.rows()))
     if not table.exists():
         table.replace_all(features_for(None))
 
@@ -243,13 +254,18 @@ def stream_feature_upsert(
                 order_buckets = ords.merge(o)
                 ids = o.select("orderid").where(F.col("orderid").isNotNull()).distinct()
                 senders = ords.seen.read(order_buckets).join(ids, "orderid", "left_semi")
-                touched_users |= user_buckets_of(senders.where(F.col("userid").isNotNull()))
+                order_users = sorted(user_buckets_of(senders.where(F.col("userid").isNotNull())))
+                if order_users:
+                    kept = orders_by_user.read(order_users).join(ids, "orderid", "left_anti")
+                    current = by_user(ords.clean.read(order_buckets).drop(BUCKET).join(ids, "orderid", "left_semi"))
+                    orders_by_user.replace_buckets(kept.unionByName(current), order_users)
+                touched_users |= set(order_users)
             c = batch.where(F.col("_kind") == "comment").select(*COMMENTS.columns)
             if c.take(1):
                 review_buckets = cmts.merge(c)
                 ids = c.select("orderid").where(F.col("orderid").isNotNull()).distinct()
                 # Reviews and orders share the orderid bucketing.
-                owners = ords.clean.read(review_buckets).join(ids, "orderid", "left_semi")
+                owners = ords.clean.read(review_buckets).join(ids, "orderid", "left_semi").drop(BUCKET)
                 touched_users |= user_buckets_of(owners)
             if touched_users:
                 table.replace_buckets(features_for(sorted(touched_users)), sorted(touched_users))
