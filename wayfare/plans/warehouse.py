@@ -27,6 +27,10 @@ from pyspark.sql import functions as F
 
 REPLACE_MODES = ("replace", "ignore", "append")
 
+# Version of the stored layout; tables written under another version are
+# never read back.
+LAYOUT_VERSION = "v1"
+
 
 class KeyClash(RuntimeError):
     """An append would break the table's key; the table was left unchanged."""
@@ -240,4 +244,4 @@ def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
     from wayfare.session import shared_dir
 
     digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return Warehouse(spark, f"{shared_dir(spark)}/wayfare-tables/{digest}")
+    return Warehouse(spark, f"{shared_dir(spark)}/wayfare-tables/{LAYOUT_VERSION}/{digest}")

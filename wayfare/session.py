@@ -43,7 +43,11 @@ def shared_dir(spark: SparkSession) -> str:
     value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
         current = spark.sparkContext._jsc.sc().getCheckpointDir()
-        value = current.get() if current.isDefined() else None
+        if current.isDefined():
+            # setCheckpointDir(d) checkpoints into d/<random id>; tables belong
+            # in d itself so that a restarted application finds them again.
+            jvm = spark.sparkContext._jvm
+            value = jvm.org.apache.hadoop.fs.Path(current.get()).getParent().toString()
     if not value:
         value = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(value)
