@@ -51,6 +51,15 @@ def test_csv_features_match_golden(spark, csv_as_parquet):
     assert sorted(tuple(r[c] for c in FEATURE_COLUMNS) for r in got.collect()) == sorted(EXPECTED_FEATURES)
 
 
+def test_jobs_read_csv_exports_directly(spark, tmp_path):
+    for name, text in CSV_FILES.items():
+        (tmp_path / f"{name}.csv").write_text(text, encoding="utf-8")
+        if TABLES[name].has_test_split:
+            (tmp_path / f"{name}_test.csv").write_text(text, encoding="utf-8")
+    got = feature_jobs.user_features_frame(spark, str(tmp_path))
+    assert sorted(tuple(r[c] for c in FEATURE_COLUMNS) for r in got.collect()) == sorted(EXPECTED_FEATURES)
+
+
 def test_csv_header_and_types_checked(spark, tmp_path):
     bad_header = tmp_path / "a.csv"
     bad_header.write_text("userid,actionTime,actionType\n1,2,3\n", encoding="utf-8")

@@ -15,7 +15,7 @@ from wayfare.operators import aggregates, detail, encode, features, quality
 from wayfare.plans.load import cleaned, split_tables, training_codes
 from wayfare.sources.schemas import FEATURE_COLUMNS
 from wayfare.plans.warehouse import warehouse_for
-from wayfare.sources.raw import table_path
+from wayfare.sources.raw import resolve_path
 from wayfare.sources.schemas import ACTIONS, COMMENTS, LABELS, ORDERS, PROFILES
 
 # 2017-08-01 00:00 UTC: default cut-off for point-in-time features.
@@ -75,7 +75,8 @@ FEATURES_VERSION = "1"
 
 def _features_key(spark: SparkSession, source_dir: str, split: str) -> str:
     specs = (PROFILES, ACTIONS, ORDERS, COMMENTS) + ((LABELS,) if split == "train" else ())
-    inputs = [table_path(source_dir, s, split) for s in specs] + [table_path(source_dir, PROFILES, "train")]
+    inputs = [resolve_path(spark, source_dir, s, split) for s in specs]
+    inputs.append(resolve_path(spark, source_dir, PROFILES, "train"))
     return f"{FEATURES_VERSION}:{warehouse_for(spark, source_dir).source_fingerprint(inputs)}"
 
 

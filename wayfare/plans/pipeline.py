@@ -21,7 +21,7 @@ from wayfare.operators.encode import province_codes
 from wayfare.plans.ingest_jobs import run_ingest
 from wayfare.plans.model_jobs import SEED, evaluate
 from wayfare.plans.warehouse import Warehouse, warehouse_for
-from wayfare.sources.raw import table_path
+from wayfare.sources.raw import resolve_path
 from wayfare.sources.schemas import ACTIONS, COMMENTS, LABELS, ORDERS, PROFILES, TableSpec
 
 SPLIT_TABLES: dict[str, tuple[TableSpec, ...]] = {
@@ -30,8 +30,10 @@ SPLIT_TABLES: dict[str, tuple[TableSpec, ...]] = {
 }
 
 
-def _inputs(source_dir: str) -> list[str]:
-    return [table_path(source_dir, spec, split) for split, specs in SPLIT_TABLES.items() for spec in specs]
+def _inputs(spark: SparkSession, source_dir: str) -> list[str]:
+    return [
+        resolve_path(spark, source_dir, spec, split) for split, specs in SPLIT_TABLES.items() for spec in specs
+    ]
 
 
 def stored_split(wh: Warehouse, split: str) -> feature_ops.SplitTables:
@@ -53,7 +55,7 @@ class Run:
         self.source_dir = source_dir
         self.wh = Warehouse(spark, warehouse_for(spark, source_dir).root + "/pipeline")
         self.params = params or {}
-        inputs = self.wh.source_fingerprint(_inputs(source_dir))
+        inputs = self.wh.source_fingerprint(_inputs(spark, source_dir))
         self.base = hashlib.sha256((inputs + json.dumps(self.params, sort_keys=True)).encode()).hexdigest()
 
     def stage(self, name: str, work) -> None:

@@ -38,17 +38,41 @@ def check_schema(actual: T.StructType, spec: TableSpec, where: str) -> None:
         raise SchemaMismatch(f"{where}: " + "; ".join(problems))
 
 
+def csv_path(source_dir: str, spec: TableSpec, split: str = "train") -> str:
+    return f"{source_dir.rstrip('/')}/{spec.source_name(split)}.csv"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def resolve_path(spark: SparkSession, source_dir: str, spec: TableSpec, split: str = "train") -> str:
+    """The stored file or folder of a raw table: Parquet if present, else a CSV export."""
+    parquet = table_path(source_dir, spec, split)
+    if _exists(spark, parquet):
+        return parquet
+    csv = csv_path(source_dir, spec, split)
+    return csv if _exists(spark, csv) else parquet
+
+
 def read_raw(
     spark: SparkSession, source_dir: str, table: str | TableSpec, split: str = "train"
 ) -> DataFrame:
     """Read one raw table of a split with its declared schema.
 
-    The Parquet footer is checked first (a metadata-only read); the returned
-    frame projects exactly the declared columns so that Catalyst prunes the
-    scan to them.
+    Parquet is read when present: its footer is checked first (a
+    metadata-only read) and the frame projects exactly the declared columns,
+    so Catalyst prunes the scan to them.  Otherwise a ``<name>.csv`` export
+    is read with the same declared layout.
     """
     spec = TABLES[table] if isinstance(table, str) else table
-    path = table_path(source_dir, spec, split)
+    path = resolve_path(spark, source_dir, spec, split)
+    if path.endswith(".csv"):
+        from wayfare.sources.csv import read_csv
+
+        return read_csv(spark, path, spec)
     df = spark.read.parquet(path)
     check_schema(df.schema, spec, path)
     return df.select(*spec.columns)
