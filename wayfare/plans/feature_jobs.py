@@ -211,8 +211,8 @@ def clean_comment_text(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the jobs above, over the raw tables
 # registered as views under their own names.  Each feature is its own
-# filtered aggregate joined to the user list, the shape of the original
-# feature queries, so it checks the merged single-pass plan independently.
+# filtered aggregate joined to the user list, a different shape from the
+# merged single-pass plan, so it checks that plan independently.
 
 _AGE_SQL = "CASE WHEN p.age IS NULL THEN -1 ELSE CAST(regexp_extract(p.age, '^([0-9]+)后$', 1) AS INTEGER) END"
 
