@@ -89,3 +89,37 @@ def test_label_rules(spark):
     rows = [(1, 0), (1, 1), (2, 1), (2, 1), (3, 0), (3, -1), (None, 1)]
     v = validate(spark.createDataFrame(rows, LABELS.schema), LABELS)
     assert sorted(tuple(r) for r in v.clean.collect()) == [(2, 1), (3, 0)]
+
+
+def _python_clean(value):
+    from wayfare.functions.text import MISSING_TOKENS
+
+    if value is None or value in MISSING_TOKENS:
+        return None
+    return value.strip().replace("\\", "")
+
+
+def test_unicode_space_set_equals_python_strip(spark):
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    others = ["​", "﻿", "x", "·"]  # zero-width space and BOM are not white space
+    rows = [(f"{ch}a{ch}",) for ch in spaces + others]
+    got = [r["y"] for r in spark.createDataFrame(rows, "x string").select(clean_text("x").alias("y")).collect()]
+    assert got == [_python_clean(r[0]) for r in rows]
+
+
+def test_clean_text_matches_python_on_generated_strings(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list(" \t\n　 \\ab上N/Aan") + ["NA", "null"])
+    samples = []
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.lists(alphabet, max_size=8).map("".join))
+    def collect(text):
+        samples.append(text)
+
+    collect()
+    rows = [(s,) for s in samples]
+    got = [r["y"] for r in spark.createDataFrame(rows, "x string").select(clean_text("x").alias("y")).collect()]
+    assert got == [_python_clean(s) for s in samples]
