@@ -100,3 +100,19 @@ def test_stream_features_equal_batch(spark, streamed):
     folder, results = streamed
     batch = feature_jobs.user_features_frame(spark, folder)
     _same(results["features"], batch, batch.columns)
+
+
+@pytest.mark.parametrize(
+    "name,sql",
+    [
+        ("ingest", stream_jobs.STREAM_INGEST_ACTIONS_SQL),
+        ("stats", stream_jobs.STREAM_USER_ACTION_STATS_SQL),
+        ("daily", stream_jobs.STREAM_DAILY_ACTION_COUNTS_SQL),
+        ("features", stream_jobs.STREAM_FEATURE_UPSERT_SQL),
+    ],
+)
+def test_stream_results_match_sql(spark, odd_dir, streamed, name, sql):
+    from tests.compare import assert_same
+
+    _, results = streamed
+    assert_same(results[name], odd_dir, sql)

@@ -283,3 +283,32 @@ def stream_feature_upsert(
     )
     _run(union, on_batch, f"{root}/_checkpoint")
     return table.rows().select(*FEATURE_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the final state of each stream, once
+# every row has arrived: the same answers as the batch jobs.
+
+def _stream_sql() -> dict[str, str]:
+    from wayfare.plans import feature_jobs, ingest_jobs
+
+    daily = ingest_jobs.with_cleaned_sql(f"""
+SELECT userid,
+       CAST(timezone('{DEFAULT_ZONE}', to_timestamp(actionTime)) AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS actions,
+       CAST(count(CASE WHEN actionType BETWEEN 5 AND 9 THEN 1 END) AS BIGINT) AS actions59
+FROM clean_actions
+GROUP BY ALL
+""")
+    return {
+        "ingest": ingest_jobs.INGEST_ACTIONS_SQL,
+        "stats": feature_jobs.ACTION_STATS_BY_USER_SQL,
+        "daily": daily,
+        "features": feature_jobs.USER_FEATURES_SQL,
+    }
+
+
+STREAM_INGEST_ACTIONS_SQL = _stream_sql()["ingest"]
+STREAM_USER_ACTION_STATS_SQL = _stream_sql()["stats"]
+STREAM_DAILY_ACTION_COUNTS_SQL = _stream_sql()["daily"]
+STREAM_FEATURE_UPSERT_SQL = _stream_sql()["features"]
