@@ -81,14 +81,17 @@ def test_action_rules(spark):
         (None, 1, 300): ["null_required"],
         (3, 2, -5): ["negative"],
     }
-    counts = {r["rule"]: r["rows"] for r in violation_counts(v.annotated, "user_actions").collect()}
+    counts = {r["rule"]: r["rows"] for r in violation_counts(raw, ACTIONS).collect()}
     assert counts == {"repeated_row": 1, "null_required": 1, "negative": 1, "duplicate_key": 2}
 
 
 def test_label_rules(spark):
     rows = [(1, 0), (1, 1), (2, 1), (2, 1), (3, 0), (3, -1), (None, 1)]
-    v = validate(spark.createDataFrame(rows, LABELS.schema), LABELS)
+    raw = spark.createDataFrame(rows, LABELS.schema)
+    v = validate(raw, LABELS)
     assert sorted(tuple(r) for r in v.clean.collect()) == [(2, 1), (3, 0)]
+    counts = {r["rule"]: r["rows"] for r in violation_counts(raw, LABELS).collect()}
+    assert counts == {"repeated_row": 1, "null_required": 1, "negative": 1, "duplicate_key": 2}
 
 
 def _python_clean(value):

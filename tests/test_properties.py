@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from wayfare.operators.validate import annotate, clean_rows
+from wayfare.operators.validate import annotate, clean_rows, violation_counts
 from wayfare.plans import feature_jobs as fj
 from wayfare.plans.load import cleaned
 from wayfare.sources.schemas import ACTIONS, LABELS, ORDERS, PROFILES
@@ -107,6 +107,9 @@ def test_action_validation_matches_brute_force(spark, rows):
     assert got == brute_force_clean(rows, (0, 2), (0, 2), (0, 1, 2))
     annotated = annotate(df, ACTIONS).collect()
     assert sum(r["copies"] for r in annotated) == len(rows)
+    counts = {r["rule"]: r["rows"] for r in violation_counts(df, ACTIONS).collect()}
+    assert counts["duplicate_key"] == sum(1 for r in annotated if "duplicate_key" in r["rules"])
+    assert counts["repeated_row"] == len(rows) - len(set(rows))
     assert {tuple(r)[:3] for r in annotated if not r["rules"]} == got
     assert Counter(tuple(r)[:3] for r in annotated) == Counter(set(rows))
 

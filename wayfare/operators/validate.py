@@ -166,27 +166,38 @@ def validate(raw: DataFrame, spec: TableSpec) -> Validated:
     return Validated(raw, spec)
 
 
-def violation_counts(annotated: DataFrame, table_name: str) -> DataFrame:
-    """Rows per rule for one table, all four rules present, zeros included.
+def violation_counts(raw: DataFrame, spec: TableSpec, table_name: str | None = None) -> DataFrame:
+    """Rows per rule for one raw table, all four rules present, zeros included.
 
     ``repeated_row`` counts copies beyond the first of each distinct row.
     ``null_required`` and ``negative`` count raw rows, every copy included.
-    ``duplicate_key`` counts distinct rows, since repeats collapse first.
-    One aggregation pass; the result is four rows.
+    ``duplicate_key`` counts the distinct rows of clashing keys (for labels,
+    every distinct row of a user whose valid rows hold two labels).
+
+    One linear plan: distinct rows, then one row per key carrying that key's
+    partial counts, then a global sum; every step combines map-side.
     """
-    def has(rule: str) -> Column:
-        return F.array_contains(RULE_LIST, rule)
-
-    agg = annotated.agg(
-        F.sum(F.col(COPIES) - 1).alias("repeated_row"),
-        F.sum(F.when(has("null_required"), F.col(COPIES)).otherwise(0)).alias("null_required"),
-        F.sum(F.when(has("negative"), F.col(COPIES)).otherwise(0)).alias("negative"),
-        F.count_if(has("duplicate_key")).alias("duplicate_key"),
+    distinct = collapse_repeats(raw, spec)
+    row_ok = ~(null_required(spec) | negative(spec))
+    per_key = distinct.groupBy(*spec.key).agg(
+        F.sum(F.col(COPIES) - 1).alias("_repeats"),
+        F.sum(F.when(null_required(spec), F.col(COPIES)).otherwise(0)).alias("_nulls"),
+        F.sum(F.when(negative(spec), F.col(COPIES)).otherwise(0)).alias("_negatives"),
+        F.count(F.lit(1)).alias("_rows"),
+        (F.count_if(row_ok) if spec is LABELS else F.count(F.lit(1))).alias("_judged"),
+        F.min(key_present(spec).cast("int")).alias("_key_ok"),
+    )
+    clash = (F.col("_judged") > 1) & (F.col("_key_ok") == 1)
+    totals = per_key.agg(
+        F.sum("_repeats").alias("repeated_row"),
+        F.sum("_nulls").alias("null_required"),
+        F.sum("_negatives").alias("negative"),
+        F.sum(F.when(clash, F.col("_rows")).otherwise(0)).alias("duplicate_key"),
     )
     stacked = F.expr(
         "stack(4, 'repeated_row', repeated_row, 'null_required', null_required, "
         "'negative', negative, 'duplicate_key', duplicate_key) AS (rule, rows)"
     )
-    return agg.select(F.lit(table_name).alias("table_name"), stacked).select(
+    return totals.select(F.lit(table_name or spec.name).alias("table_name"), stacked).select(
         "table_name", "rule", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
     )

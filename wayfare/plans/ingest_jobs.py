@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.operators.ingest import clean_columns, ingest
+from wayfare.operators.ingest import clean_columns
 from wayfare.operators.validate import (
     RULE_LIST,
     annotate_distinct,
@@ -79,7 +79,7 @@ def ingest_future_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows breaking each rule in each raw training table, zeros included (20 rows)."""
     parts = [
-        violation_counts(ingest(read_raw(spark, source_dir, spec, "train"), spec).annotated, spec.name)
+        violation_counts(read_raw(spark, source_dir, spec, "train"), spec)
         for spec in (ACTIONS, ORDERS, COMMENTS, PROFILES, LABELS)
     ]
     return reduce(DataFrame.unionByName, parts)
