@@ -91,3 +91,19 @@ def test_replace_table_staged_validates_mode_first(spark, sf_small):
     out = table_jobs.replace_table_staged(spark, sf_small, "label_summary_test")
     assert out.columns == ["response", "userid", "ordnum"]
     assert out.count() == cleaned(spark, sf_small, PROFILES).count()
+
+
+def test_raw_schema_mismatch_fails_before_reading(spark, scratch_dir):
+    from wayfare.sources.raw import SchemaMismatch, read_raw
+
+    # A made-up action table whose time column has the wrong type.
+    spark.createDataFrame([(1, 2, "late")], "userid bigint, actionType int, actionTime string").write.parquet(
+        f"{scratch_dir}/user_actions.parquet"
+    )
+    with pytest.raises(SchemaMismatch):
+        read_raw(spark, scratch_dir, "user_actions")
+    spark.createDataFrame([(1, 2)], "userid bigint, actionType int").write.parquet(
+        f"{scratch_dir}/order_history.parquet"
+    )
+    with pytest.raises(SchemaMismatch):
+        read_raw(spark, scratch_dir, "order_history")

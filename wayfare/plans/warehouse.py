@@ -10,6 +10,11 @@ Writes never expose a half-written table:
   writing; the batch is staged and its files are moved in only when the
   whole batch was written, and moved files are taken back if a move fails.
 
+Renames are metadata operations, so the swap takes no time proportional to
+the data, but it is not atomic for readers running at that moment: they may
+see the table missing (replace) or part of a batch (append) for the
+duration of the renames.
+
 File operations go through Hadoop's FileSystem API so the same code works
 on HDFS, object stores and local disks.  A table exists once its folder holds
 Spark's ``_SUCCESS`` marker.
@@ -145,7 +150,7 @@ class Warehouse:
         return table, outcome == "created"
 
     def append(self, df: DataFrame, namespace: str, name: str) -> DataFrame:
-        """Add the rows of ``df``; all of them or none become visible."""
+        """Add the rows of ``df``: all of them once the call returns, none if it fails."""
         final = self.path(namespace, name)
         if not self.exists(namespace, name):
             return self.replace(df, namespace, name)
