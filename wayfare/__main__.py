@@ -25,7 +25,7 @@ JOBS = {
                         "action_stats_by_user", "action_type_counts", "recency_stats_by_type",
                         "orphan_comments", "comment_user_mismatch", "actions_without_profile",
                         "users_without_label", "format_action_times", "clean_comment_text"]),
-        (table_jobs, ["sink_if_absent", "append_actions", "replace_table_staged"]),
+        (table_jobs, ["sink_if_absent", "append_actions", "replace_table_staged", "jdbc_roundtrip"]),
         (model_jobs, ["holdout_split", "approx_holdout_split", "train_and_evaluate", "train_and_evaluate_wide",
                       "score_test_users", "feature_auc", "approx_feature_auc"]),
         (pipeline, ["end_to_end_run"]),
@@ -43,10 +43,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None)
     parser.add_argument("--conf", action="append", default=[], help="key=value Spark setting")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
+    parser.add_argument("--jdbc-url", default=None, help="database for jdbc_roundtrip")
     args = parser.parse_args(argv)
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(args.master, "wayfare", conf)
-    result = JOBS[args.job](spark, args.source_dir)
+    if args.job == "jdbc_roundtrip":
+        if not args.jdbc_url:
+            parser.error("jdbc_roundtrip needs --jdbc-url")
+        result = table_jobs.jdbc_roundtrip(spark, args.source_dir, args.jdbc_url)
+    else:
+        result = JOBS[args.job](spark, args.source_dir)
     result.show(args.show, truncate=False)
 
 

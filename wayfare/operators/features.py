@@ -26,7 +26,6 @@ from wayfare.operators.aggregates import (
     wide_action_stats,
 )
 from wayfare.operators.encode import encode_profiles
-from wayfare.sources.schemas import FEATURE_COLUMNS
 
 # act59 marks users whose highest action type is at least this (no upper bound).
 HIGH_ACTION_TYPE = 5
@@ -122,10 +121,6 @@ def user_features_as_of(t: SplitTables, codes: DataFrame, cutoff: int) -> DataFr
     return user_features(t.before(cutoff), codes)
 
 
-def feature_columns(labelled: bool = True) -> list[str]:
-    return [c for c in FEATURE_COLUMNS if labelled or c != "response"]
-
-
 def custom_sql_features(
     spark: SparkSession, users: DataFrame, queries: Sequence[str]
 ) -> DataFrame:

@@ -56,3 +56,29 @@ def replace_table_staged(
     rows = feature_jobs.user_features_frame(spark, source_dir, "train").select("response", "userid", "ordnum")
     table, _ = warehouse_for(spark, source_dir).write(rows, "train", target, mode)
     return table
+
+
+# Column layout of the profile table in a relational database.
+PROFILE_COLUMN_TYPES = "userid BIGINT NOT NULL, gender VARCHAR(64), province VARCHAR(256), age VARCHAR(64)"
+
+
+def jdbc_roundtrip(
+    spark: SparkSession,
+    source_dir: str,
+    url: str,
+    target: str = "user_profiles",
+    properties: dict[str, str] | None = None,
+    batch_size: int = 1000,
+) -> DataFrame:
+    """Load the cleaned profiles into a database table and read it back.
+
+    The load inserts ``batch_size`` rows per statement from every partition
+    into a staging table and commits the swap into ``target`` once; the read
+    splits on userid into one range query per default parallel task.  Needs
+    a database reachable at ``url`` from every executor.
+    """
+    from wayfare.sources import jdbc
+
+    profiles = cleaned(spark, source_dir, PROFILES)
+    jdbc.load_table(profiles, url, target, "userid", PROFILE_COLUMN_TYPES, properties, batch_size)
+    return jdbc.read_table(spark, url, target, "userid", spark.sparkContext.defaultParallelism, properties)

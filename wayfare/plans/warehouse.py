@@ -37,14 +37,6 @@ REPLACE_MODES = ("replace", "ignore", "append")
 LAYOUT_VERSION = "v1"
 
 
-class KeyClash(RuntimeError):
-    """An append would break the table's key; the table was left unchanged."""
-
-    def __init__(self, message: str, clashes: DataFrame):
-        super().__init__(message)
-        self.clashes = clashes
-
-
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

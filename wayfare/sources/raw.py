@@ -76,9 +76,3 @@ def read_raw(
     df = spark.read.parquet(path)
     check_schema(df.schema, spec, path)
     return df.select(*spec.columns)
-
-
-def checked_frame(df: DataFrame, spec: TableSpec, where: str = "input") -> DataFrame:
-    """Apply the same declared-schema check to a frame from any source."""
-    check_schema(df.schema, spec, where)
-    return df.select(*spec.columns)
