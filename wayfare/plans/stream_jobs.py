@@ -202,8 +202,8 @@ def stream_feature_upsert(
     Clean orders are also kept bucketed by userid (``orders_by_user``),
     maintained incrementally: a batch's orderids are removed from the
     touched user buckets and their current clean rows put back.  A feature
-    recomputation then reads only the touched buckets of actions and orders;
-    reviews are matched to those orders by orderid.
+    recomputation then reads only the touched buckets of actions and orders,
+    and of reviews only the orderid buckets of those orders.
     """
     wh = warehouse_for(spark, source_dir)
     root = _stream_root(spark, source_dir, "feature_upsert")
@@ -224,11 +224,17 @@ def stream_feature_upsert(
     def features_for(user_buckets: list[int] | None) -> DataFrame:
         if user_buckets is None:
             prof, actions, orders = profiles, acts.clean.rows(), orders_by_user.rows()
+            reviews = cmts.clean.rows()
         else:
             prof = profiles.where(bucket_of("userid", buckets).isin(user_buckets))
             actions = acts.clean.read(user_buckets).drop(BUCKET)
             orders = orders_by_user.read(user_buckets).drop(BUCKET)
-        reviews = cmts.clean.rows().join(orders.select("orderid"), "orderid", "left_semi")
+            # Reviews are bucketed by orderid: read only the buckets of these orders.
+            order_buckets = [
+                r["b"] for r in orders.select(bucket_of("orderid", buckets).alias("b")).distinct().collect()
+            ]
+            reviews = cmts.clean.read(order_buckets).drop(BUCKET)
+        reviews = reviews.join(orders.select("orderid"), "orderid", "left_semi")
         tables = SplitTables(prof, actions, orders, reviews, labels)
         return by_user(user_features(tables, codes))
 
