@@ -1,7 +1,8 @@
 """The whole run: ingest both splits, build and store the feature tables,
 train and evaluate the model, and score the scoring split.
 
-Each stage writes its tables with staged replaces and then records a marker
+The two model stages run concurrently.  Each stage writes its tables with
+staged replaces and then records a marker
 holding a fingerprint of the raw inputs (file names, sizes and modification
 times) and of the stage's parameters.  A rerun skips every stage whose
 marker matches, so after a stop it resumes from the first unfinished stage,
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -95,6 +97,10 @@ def end_to_end_run(spark: SparkSession, source_dir: str, params: dict | None = N
     run.stage("ingest_train", ingest("train"))
     run.stage("ingest_test", ingest("test"))
     run.stage("features", build_features)
-    run.stage("train_evaluate", train_evaluate)
-    run.stage("score", score)
+    # The two fits are independent and each runs many small Spark jobs, so
+    # they are submitted from two threads and share the cluster.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        futures = [pool.submit(run.stage, "train_evaluate", train_evaluate), pool.submit(run.stage, "score", score)]
+        for future in futures:
+            future.result()
     return wh.read("train", "metrics")
