@@ -126,3 +126,22 @@ def test_clean_text_matches_python_on_generated_strings(spark):
     rows = [(s,) for s in samples]
     got = [r["y"] for r in spark.createDataFrame(rows, "x string").select(clean_text("x").alias("y")).collect()]
     assert got == [_python_clean(s) for s in samples]
+
+
+@pytest.mark.parametrize("zone", ["Asia/Shanghai", "UTC", "America/New_York", "Europe/Berlin"])
+def test_local_time_matches_zoneinfo(spark, zone):
+    from datetime import datetime, timezone
+    from zoneinfo import ZoneInfo
+
+    from wayfare.functions.time import local_date
+
+    # Epochs around daylight-saving changes, the epoch itself and 2030.
+    seconds = [0, 1, 1500000000, 1509859800, 1509863400, 1521961200, 1521964800, 1900000000, 1900000000 + 86399]
+    seconds += [1_400_000_000 + 7919 * 3600 * k for k in range(40)]
+    df = spark.createDataFrame([(s,) for s in seconds], "t bigint").select(
+        "t", format_epoch("t", zone).alias("text"), local_date("t", zone).alias("day")
+    )
+    for row in df.collect():
+        local = datetime.fromtimestamp(row["t"], timezone.utc).astimezone(ZoneInfo(zone))
+        assert row["text"] == local.strftime("%Y%m%d %H:%M:%S")
+        assert row["day"] == local.date()
