@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wayfare.operators.validate import annotate, clean_rows, violation_counts
 from wayfare.plans import feature_jobs as fj
 from wayfare.plans.load import cleaned
-from wayfare.sources.schemas import ACTIONS, LABELS, ORDERS, PROFILES
+from wayfare.sources.schemas import ACTIONS, COMMENTS, LABELS, ORDERS, PROFILES
 
 
 def test_feature_laws(spark, odd_dir):
@@ -122,3 +122,83 @@ def test_label_validation_matches_brute_force(spark, rows):
     assert got == brute_force_clean(rows, (0,), (0, 1), (0, 1), labels=True)
     annotated = annotate(df, LABELS).collect()
     assert {tuple(r)[:2] for r in annotated if not r["rules"]} == got
+
+
+# -- aggregates against brute-force versions ---------------------------------
+
+def brute_force_recency(rows):
+    last = {}
+    for u, _, t in rows:
+        last[u] = max(last.get(u, t), t)
+    groups = defaultdict(list)
+    for u, k, t in rows:
+        if k is not None:
+            groups[(u, k)].append((last[u] - t) / 60.0)
+    out = {}
+    for key, gaps in groups.items():
+        n = len(gaps)
+        mean = sum(gaps) / n
+        std = (sum((g - mean) ** 2 for g in gaps) / n) ** 0.5
+        out[key] = (n, mean, std, min(gaps), max(gaps))
+    return out
+
+
+action_rows = st.lists(
+    st.tuples(
+        st.integers(min_value=1, max_value=4),
+        st.one_of(st.none(), st.integers(min_value=1, max_value=11)),
+        st.integers(min_value=1_400_000_000, max_value=1_500_000_000),
+    ),
+    max_size=40,
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(action_rows)
+def test_recency_matches_brute_force(spark, rows):
+    from wayfare.operators.aggregates import recency_by_type
+
+    got = {
+        (r["userid"], r["actionType"]): (r["numact"], r["avgtact"], r["stdtact"], r["mintact"], r["maxtact"])
+        for r in recency_by_type(spark.createDataFrame(rows, ACTIONS.schema)).collect()
+    }
+    expected = brute_force_recency(rows)
+    assert got.keys() == expected.keys()
+    for key, values in expected.items():
+        assert got[key][0] == values[0]
+        for a, b in zip(got[key][1:], values[1:]):
+            assert abs(a - b) <= 1e-6 * max(1.0, abs(b))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.integers(1, 3), st.integers(1, 8), st.one_of(st.none(), st.integers(0, 1))), max_size=12,
+             unique_by=lambda r: r[1]),
+    st.lists(st.tuples(st.integers(1, 3), st.integers(1, 10), st.one_of(st.none(), st.sampled_from([1.0, 2.5, 5.0]))),
+             max_size=12, unique_by=lambda r: r[1]),
+)
+def test_order_stats_match_brute_force(spark, orders, reviews):
+    from wayfare.operators.aggregates import order_stats
+
+    odf = spark.createDataFrame(
+        [(u, o, 0, k, None, None, None) for u, o, k in orders], ORDERS.schema
+    )
+    cdf = spark.createDataFrame([(u, o, r, None, None) for u, o, r in reviews], COMMENTS.schema)
+    got = {r["userid"]: tuple(r)[1:] for r in order_stats(odf, cdf).collect()}
+    by_order = {o: r for _, o, r in reviews}
+    expected = {}
+    for u, o, k in orders:
+        n, t1, t0r, c, ratings = expected.get(u, (0, 0, 0, 0, []))
+        reviewed = o in by_order
+        rating = by_order.get(o)
+        expected[u] = (
+            n + 1,
+            t1 + (k == 1),
+            t0r + (k == 0 and reviewed),
+            c + reviewed,
+            ratings + ([rating] if reviewed and rating is not None else []),
+        )
+    expected = {
+        u: (n, t1, t0r, c, (sum(rs) / len(rs)) if rs else None) for u, (n, t1, t0r, c, rs) in expected.items()
+    }
+    assert got == expected
