@@ -202,3 +202,14 @@ def test_order_stats_match_brute_force(spark, orders, reviews):
         u: (n, t1, t0r, c, (sum(rs) / len(rs)) if rs else None) for u, (n, t1, t0r, c, rs) in expected.items()
     }
     assert got == expected
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="aAbZ 上海北京广东省市\t", max_size=4)), max_size=30))
+def test_dense_codes_follow_code_point_order(spark, values):
+    from wayfare.operators.ranking import dense_codes
+
+    df = spark.createDataFrame([(v,) for v in values], "province string").repartition(3)
+    got = {r["province"]: r["code"] for r in dense_codes(df, "province").collect()}
+    ordered = sorted({v for v in values if v is not None})
+    assert got == {v: i for i, v in enumerate(ordered)}
