@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayfare.llm.dedup import exact_duplicates
 from wayfare.llm.extract import extract_text
@@ -55,8 +56,9 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The SentencePiece ids of every document, with the text decoded from them."""
-    return encode_pieces(_table(spark, source_dir, "documents"), tokenizer_file(PIECE_MODEL))
+    """Count and checksum of every document's SentencePiece ids, and of the text decoded from them."""
+    pieces = encode_pieces(_table(spark, source_dir, "documents"), tokenizer_file(PIECE_MODEL))
+    return pieces.select("doc_id", "n_pieces", "ids_crc32", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
