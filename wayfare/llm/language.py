@@ -114,7 +114,7 @@ def train(
     def loss(temperature: float) -> float:
         return -np.log(softmax(scores / temperature)[np.arange(len(held)), truth] + 1e-12).mean()
 
-    temperature = min(np.geomspace(0.1, 10, 41), key=loss)
+    temperature = min(np.geomspace(1, 10, 21), key=loss)
     shares = softmax(scores / temperature)
     right = shares.max(1)[shares.argmax(1) == truth]
     least = float(np.quantile(right, reject)) / 2 if len(right) else 0.0

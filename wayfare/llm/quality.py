@@ -24,8 +24,8 @@ _GAPS = b" \t\n\x0b\x0c\r"
 #: Measures in parts per thousand: the smallest upper limit that a group may set.
 MEASURES = {
     "symbols": ("1000 * n_symbols div greatest(n_words, 1)", 100),
-    "dup_lines": ("1000 * n_dup_lines div greatest(n_lines, 1)", 300),
-    "repeats": ("1000 * n_repeat_words div greatest(n_words, 1)", 200),
+    "dup_lines": ("1000 * n_dup_lines div greatest(n_lines, 1)", 600),
+    "repeats": ("1000 * n_repeat_words div greatest(n_words, 1)", 400),
     "word_length": ("1000 * word_chars div greatest(n_words, 1)", 12_000),
 }
 #: Documents of a group below which the whole corpus sets the limits.
@@ -91,7 +91,7 @@ def document_measures(docs: DataFrame) -> DataFrame:
 def fences(measured: DataFrame) -> DataFrame:
     """Per language and source, the upper limit of each measure.
 
-    The limit lies eight times as far above the 90 % quantile as that lies
+    The limit lies eight times as far above the 75 % quantile as that lies
     above the median, but not below the measure's own least limit.  The row
     without a language and source, ``whole``, holds those of the corpus.
     """
@@ -104,7 +104,7 @@ def fences(measured: DataFrame) -> DataFrame:
     def limits(sketched: DataFrame, *keys: str) -> DataFrame:
         columns = []
         for name, (_, least) in MEASURES.items():
-            middle, high = (F.kll_sketch_get_quantile_bigint(name, F.lit(q)) for q in (0.5, 0.9))
+            middle, high = (F.kll_sketch_get_quantile_bigint(name, F.lit(q)) for q in (0.5, 0.75))
             columns.append(F.greatest(high + 8 * (high - middle), F.lit(least)).alias(name))
         return sketched.select(*keys, *columns)
 
