@@ -1,4 +1,4 @@
-"""Connected components of a link table, by spreading the smallest label."""
+"""Connected components of a link table, by repeated contraction."""
 
 from __future__ import annotations
 
@@ -11,27 +11,25 @@ from wayfare.llm.storage import stored
 def components(links: DataFrame) -> DataFrame:
     """``(node, label)`` for every node of ``links(a, b)``: the smallest node reachable from it.
 
-    Each pass lets a node take the smallest label among its neighbours and
-    then the label of the node that this label names, so the number of passes
-    grows with the logarithm of the longest chain.  Minima are aggregated
-    before each shuffle, so a node with very many links costs one row per
-    partition.
+    In each pass every node merges into its smallest neighbour, if that is
+    smaller; links then join the merged nodes, and those within one are
+    dropped.  So the table of links shrinks from pass to pass.  Minima are
+    aggregated before each shuffle, and a node with very many links costs one
+    row per partition.
     """
-    both = stored(
-        links.select("a", "b").union(links.select("b", "a")).toDF("node", "other").distinct(), "links"
-    )
-    labels = stored(both.groupBy("node").agg(F.least("node", F.min("other")).alias("label")), "labels")
+    links = stored(links.select("a", "b").filter("a <> b").distinct(), "links")
+    both = links.union(links.select("b", "a")).toDF("node", "other")
+    labels = None
     while True:
-        heard = (
-            both.join(labels.toDF("other", "heard"), "other").groupBy("node").agg(F.min("heard").alias("heard"))
-        )
-        lower = labels.join(heard, "node").select(
-            "node", F.col("label").alias("old"), F.least("label", "heard").alias("low")
-        )
-        jumped = lower.join(labels.toDF("low", "further"), "low", "left").select(
-            "node", "old", F.least("low", "further").alias("label")
-        )
-        passed = stored(jumped, "labels")
-        labels = passed.select("node", "label")
-        if passed.filter("label <> old").isEmpty():
+        merged = stored(both.groupBy("node").agg(F.least("node", F.min("other")).alias("into")), "merged")
+        if labels is None:
+            labels = merged.withColumnRenamed("into", "label")
+        else:
+            further = labels.join(merged.toDF("label", "into"), "label", "left")
+            labels = stored(further.select("node", F.coalesce("into", "label").alias("label")), "labels")
+        into_a, into_b = merged.toDF("a", "new_a"), merged.toDF("b", "new_b")
+        renamed = links.join(into_a, "a").join(into_b, "b").select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
+        links = stored(renamed.filter("a <> b").distinct(), "links")
+        if links.isEmpty():
             return labels
+        both = links.union(links.select("b", "a")).toDF("node", "other")

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.llm.storage import stored
+from wayfare.llm.storage import likely_in, stored
 
 #: Documents per message at most.
 MESSAGE = 500_000
@@ -165,7 +165,8 @@ def exact_duplicates(docs: DataFrame, owners: int | None = None) -> DataFrame:
     suspects = marked.filter("suspect")
     best = F.max(F.struct("points", (-F.col("doc_id")).alias("minus_id")))
     groups = (
-        texts.join(suspects.select("doc_id").distinct(), "doc_id", "left_semi")
+        likely_in(texts, suspects, "doc_id")
+        .join(suspects.select("doc_id").distinct(), "doc_id", "left_semi")
         .groupBy("plain")
         .agg(best.alias("best"), F.count("*").alias("group_size"))
         .select(F.unhex(F.sha2("plain", 256)).alias("digest"), (-F.col("best.minus_id")).alias("keep_id"), "group_size")

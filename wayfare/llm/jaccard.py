@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from wayfare.llm.components import components
 from wayfare.llm.shingles import mixed, shingle_set
-from wayfare.llm.storage import stored
+from wayfare.llm.storage import likely_in, stored
 
 #: Shingles that one comparison task holds; larger clusters are compared part by part.
 TASK_SHINGLES = 2_000_000
@@ -201,7 +201,7 @@ def node_links(docs: DataFrame, counts: DataFrame, shared: DataFrame, width: int
         part.alias("part"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"),
     )
-    texts = docs.select("doc_id", "text").join(
+    texts = likely_in(docs.select("doc_id", "text"), members, "doc_id").join(
         placed.select(
             "doc_id", "node", "label", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
         ),
