@@ -16,7 +16,7 @@ def test_shard_round_trip_and_random_access():
     phrase = draw.integers(0, 50, 12)
     docs = [draw.integers(0, 50, n) for n in (1, 2, 3000)] + [np.tile(phrase, 200), np.zeros(501, int), np.zeros(1, int)]
     shard = make_shard([5, 6, 7, 8, 9, 9], [d.astype("<u4").tobytes() for d in docs], 0, 50)
-    assert len(shard.symbols) < 3000 + 100  # the random document does not shrink
+    assert len(shard.symbols) < 3000 + 2900 / 4  # the random document does not shrink
     shard = Shard.from_bytes(shard.to_bytes())
     for index, doc in enumerate(docs):
         assert np.array_equal(shard.document(index), doc)

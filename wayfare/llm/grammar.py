@@ -86,7 +86,7 @@ class Shard:
         return self.expand(symbols[low:high])[start - skipped : stop - skipped]
 
 
-def repair(ids: np.ndarray, ends: np.ndarray, base: int, least: int = 16, rounds: int = 8):
+def repair(ids: np.ndarray, ends: np.ndarray, base: int, least: int = 16, rounds: int = 3):
     """Replace pairs that occur ``least`` times or more, in up to ``rounds`` rounds.
 
     ``ends`` marks the last id of each document; no rule reaches across it.

@@ -20,26 +20,41 @@ class TokenCache(dict):
     when it holds ``limit`` words.
     """
 
-    def __init__(self, path: str, limit: int = 1_500_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.limit = limit
+        special = self.tokenizer.get_added_tokens_decoder()
+        # A special token marks where one word ends when many are encoded as one text.
+        self.mark = max(special, default=None)
+        self.between = str(special[self.mark].content) if special else None
 
     def learn(self, words: list[str]) -> None:
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        self.update((word, np.array(found.ids, "<u4").tobytes()) for word, found in zip(words, encoded))
+        for start in range(0, len(words), 20_000):
+            part = words[start : start + 20_000]
+            if self.between is None or any(self.between in word for word in part):
+                encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+                self.update((word, np.array(found.ids, "<u4").tobytes()) for word, found in zip(part, encoded))
+                continue
+            text = self.between.join(["", *part, ""])
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            marks = (4 * np.flatnonzero(ids == self.mark)).tolist()
+            data = ids.tobytes()
+            self.update((word, data[a + 4 : b]) for word, a, b in zip(part, marks[:-1], marks[1:], strict=False))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for a null or empty one."""
-        if len(self) > self.limit:
-            self.clear()
-        parts = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = {word for words in parts for word in words if word not in self}
-        if new:
-            self.learn(list(new))
-        return [b"".join(map(self.__getitem__, words)) for words in parts]
+        coded: list[bytes] = []
+        for start in range(0, len(texts), 256):
+            parts = [(text or "").replace("\n", " ").split(" ") for text in texts[start : start + 256]]
+            if len(self) > self.limit:
+                self.clear()
+            if new := set().union(*parts).difference(self):
+                self.learn(list(new))
+            coded += [b"".join(map(self.__getitem__, words)) for words in parts]
+        return coded
 
 
 _caches: dict[str, TokenCache] = {}
