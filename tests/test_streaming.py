@@ -93,7 +93,7 @@ def test_stream_daily_counts_equal_batch(spark, streamed):
     folder, results = streamed
     batch = stream_jobs.daily_counts(cleaned(spark, folder, ACTIONS))
     _same(results["daily"], batch, ["userid", "day", "actions", "actions59"])
-    assert results["daily"].where(F.col("day") == F.lit("1970-01-01").cast("date")).count() >= 0
+    assert results["daily"].where(F.col("day").isNull()).count() == 0
 
 
 def test_stream_features_equal_batch(spark, streamed):

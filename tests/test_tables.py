@@ -43,8 +43,7 @@ def test_failed_replace_keeps_old_contents(spark, wh):
     with pytest.raises(Exception):
         wh.replace(failing, "ns", "t")
     assert sorted(r["id"] for r in wh.read("ns", "t").collect()) == [0, 1, 2]
-    staging = f"{wh.root}/ns/_staging"
-    assert not os.path.exists(staging) or os.listdir(staging) == []
+    assert len([name for name in os.listdir(f"{wh.root}/ns/t") if name.startswith("v-")]) == 1
 
 
 def test_failed_append_adds_nothing(spark, wh):

@@ -10,6 +10,7 @@ The shared folder for written tables is the session's
 from __future__ import annotations
 
 import argparse
+import logging
 
 from wayfare.plans import feature_jobs, ingest_jobs, model_jobs, pipeline, stream_jobs, table_jobs
 from wayfare.session import build_session
@@ -45,6 +46,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--jdbc-url", default=None, help="database for jdbc_roundtrip")
     args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(message)s")
+    logging.getLogger("py4j").setLevel(logging.WARNING)
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(args.master, "wayfare", conf)
     if args.job == "jdbc_roundtrip":

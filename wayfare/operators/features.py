@@ -136,5 +136,7 @@ def custom_sql_features(
         df = spark.sql(text)
         if len(df.columns) != 2 or df.columns[0].lower() != "userid":
             raise ValueError(f"a feature query must return (userid, value): {df.columns}")
+        if not df.groupBy("userid").count().where("count > 1 AND userid IS NOT NULL").isEmpty():
+            raise ValueError(f"a feature query returns a user more than once: {text}")
         result = result.join(df, "userid", "left")
     return result

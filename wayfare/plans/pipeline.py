@@ -4,7 +4,7 @@ train and evaluate the model, and score the scoring split.
 The two model stages run concurrently.  Each stage writes its tables with
 staged replaces and then records a marker
 holding a fingerprint of the raw inputs (file names, sizes and modification
-times) and of the stage's parameters.  A rerun skips every stage whose
+times), of the feature definitions' version and of the stage's parameters.  A rerun skips every stage whose
 marker matches, so after a stop it resumes from the first unfinished stage,
 and a change to the inputs reruns everything downstream of it.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfare.operators import features as feature_ops
 from wayfare.operators import model
 from wayfare.operators.encode import province_codes
+from wayfare.plans.feature_jobs import FEATURES_VERSION
 from wayfare.plans.ingest_jobs import run_ingest
 from wayfare.plans.model_jobs import SEED, evaluate
 from wayfare.plans.warehouse import Warehouse, warehouse_for
@@ -58,7 +59,8 @@ class Run:
         self.wh = Warehouse(spark, warehouse_for(spark, source_dir).root + "/pipeline")
         self.params = params or {}
         inputs = self.wh.source_fingerprint(_inputs(spark, source_dir))
-        self.base = hashlib.sha256((inputs + json.dumps(self.params, sort_keys=True)).encode()).hexdigest()
+        settings = json.dumps([FEATURES_VERSION, self.params], sort_keys=True)
+        self.base = hashlib.sha256((inputs + settings).encode()).hexdigest()
 
     def stage(self, name: str, work) -> None:
         key = hashlib.sha256(f"{self.base}:{name}".encode()).hexdigest()

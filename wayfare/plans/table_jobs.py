@@ -31,15 +31,15 @@ def append_actions(spark: SparkSession, source_dir: str, target: str = "action_l
     The stored table starts as the cleaned training actions (written if
     absent).  The batch is added only if none of its (userid, actionTime)
     keys occurs twice in the batch or already in the table; otherwise the
-    table is unchanged and the clashing keys are logged.
+    table is unchanged and all clashing keys are stored as ``<target>_clashes``.
     """
     wh = warehouse_for(spark, source_dir)
     wh.create_if_absent(cleaned(spark, source_dir, ACTIONS, "train"), "train", target)
     batch = cleaned(spark, source_dir, ACTIONS, "test")
     table, clashes = wh.append_unique(batch, "train", target, ACTIONS.key)
-    sample = clashes.take(5)
-    if sample:
-        log.warning("append to train/%s refused: clashing keys such as %s", target, sample)
+    count = clashes.count()
+    if count:
+        log.warning("append to train/%s refused: %d clashing keys are in train/%s_clashes", target, count, target)
     return table
 
 

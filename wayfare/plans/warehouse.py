@@ -1,120 +1,98 @@
 """Stored tables: Parquet folders under one root, one namespace per split.
 
-Writes never expose a half-written table:
+Every write goes to a new folder and becomes visible when the table's manifest
+lists it (see :mod:`wayfare.plans.manifest`).  A write that fails, or a process
+that ends half-way, therefore leaves the earlier contents in place:
 
-* ``replace`` writes the new contents to a staging folder first and swaps it
-  in with two renames; if the write fails the old table is untouched and the
-  staging folder (made by this call) is removed.
+* ``replace`` publishes a manifest with the new folder alone.
 * ``create_if_absent`` writes only when the table does not exist.
-* ``append_unique`` checks key clashes with a distributed semi-join before
-  writing; the batch is staged and its files are moved in only when the
-  whole batch was written, and moved files are taken back if a move fails.
+* ``append`` publishes the old folders and the new one together.
+* ``append_unique`` looks for key clashes first and then appends all or nothing.
 
-Renames are metadata operations, so the swap takes no time proportional to
-the data, but it is not atomic for readers running at that moment: they may
-see the table missing (replace) or part of a batch (append) for the
-duration of the renames.
+Folders that a replacement leaves behind are deleted if this object wrote
+them; those of earlier runs stay, as another process may still read them.
 
 File operations go through Hadoop's FileSystem API so the same code works
-on HDFS, object stores and local disks.  A table exists once its folder holds
-Spark's ``_SUCCESS`` marker.
+on HDFS, object stores and local disks.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfare.plans.manifest import Versions
+from wayfare.session import shared_dir
+
 REPLACE_MODES = ("replace", "ignore", "append")
 
 # Version of the stored layout; tables written under another version are
 # never read back.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._versions: dict[str, Versions] = {}
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._Path(self.root).getFileSystem(conf)
+        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    # -- paths -------------------------------------------------------------
-    def path(self, namespace: str, name: str) -> str:
-        return f"{self.root}/{namespace}/{name}"
+    # -- tables ------------------------------------------------------------
+    def versions(self, namespace: str, name: str) -> Versions:
+        path = f"{self.root}/{namespace}/{name}"
+        if path not in self._versions:
+            self._versions[path] = Versions(self.spark, path)
+        return self._versions[path]
 
-    def _p(self, path: str):
-        return self._Path(path)
+    def paths(self, namespace: str, name: str) -> list[str]:
+        """The folders that hold the current contents; none if there is no such table."""
+        versions = self.versions(namespace, name)
+        return [f"{versions.path}/{folder}" for folder in (versions.current() or {"folders": []})["folders"]]
 
     def exists(self, namespace: str, name: str) -> bool:
-        return bool(self._fs.exists(self._p(self.path(namespace, name) + "/_SUCCESS")))
+        return bool(self.paths(namespace, name))
 
     def read(self, namespace: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(namespace, name))
-
-    def _fresh(self, namespace: str, kind: str, name: str) -> str:
-        return f"{self.root}/{namespace}/_{kind}/{name}-{uuid.uuid4().hex}"
-
-    def _rename(self, src: str, dst: str) -> None:
-        parent = self._p(dst).getParent()
-        if parent is not None:
-            self._fs.mkdirs(parent)
-        if not self._fs.rename(self._p(src), self._p(dst)):
-            raise OSError(f"could not rename {src} to {dst}")
-
-    def _delete_own(self, path: str) -> None:
-        """Delete a folder that this object created during the current call."""
-        self._fs.delete(self._p(path), True)
+        paths = self.paths(namespace, name)
+        if not paths:
+            raise FileNotFoundError(f"there is no stored table {namespace}/{name} under {self.root}")
+        return self.spark.read.parquet(*paths)
 
     # -- writes ------------------------------------------------------------
-    def _stage(self, df: DataFrame, namespace: str, name: str) -> str:
-        return self._stage_with(lambda path: df.write.mode("errorifexists").parquet(path), namespace, name)
-
-    def _stage_with(self, writer: Callable[[str], None], namespace: str, name: str) -> str:
-        staging = self._fresh(namespace, "staging", name)
+    def _add(self, writer: Callable[[str], None], versions: Versions, earlier: list[str]) -> str:
+        """Write a new folder, then publish it together with ``earlier`` ones."""
+        folder = versions.new_folder()
         try:
-            writer(staging)
+            writer(f"{versions.path}/{folder}")
+            versions.publish({"folders": [*earlier, folder]})
         except BaseException:
-            self._delete_own(staging)
+            versions.discard(folder)
             raise
-        return staging
+        return f"{versions.path}/{folder}"
 
     def replace(self, df: DataFrame, namespace: str, name: str) -> DataFrame:
         """Replace the table with ``df``; on failure the earlier contents stay."""
-        self.replace_with(lambda path: df.write.mode("errorifexists").parquet(path), namespace, name)
+        self.replace_with(lambda path: df.write.parquet(path), namespace, name)
         return self.read(namespace, name)
 
     def replace_with(self, writer: Callable[[str], None], namespace: str, name: str) -> str:
-        """Stage whatever ``writer(path)`` writes, then swap it in for ``name``.
+        """Publish whatever ``writer(path)`` writes as ``name``; returns the path.
 
-        Used for tables and for saved models alike; returns the final path.
+        Used for tables and for saved models alike.
         """
-        final = self.path(namespace, name)
-        staging = self._stage_with(writer, namespace, name)
-        if self._fs.exists(self._p(final)):
-            trash = self._fresh(namespace, "trash", name)
-            self._rename(final, trash)
-            try:
-                self._rename(staging, final)
-            except BaseException:
-                self._rename(trash, final)
-                self._delete_own(staging)
-                raise
-            self._delete_own(trash)
-        else:
-            try:
-                self._rename(staging, final)
-            except BaseException:
-                self._delete_own(staging)
-                raise
-        return final
+        versions = self.versions(namespace, name)
+        old = (versions.current() or {"folders": []})["folders"]
+        path = self._add(writer, versions, [])
+        for folder in old:
+            versions.discard(folder)
+        return path
 
     def write(self, df: DataFrame, namespace: str, name: str, mode: str = "replace") -> tuple[DataFrame, str]:
         """Write with an explicit mode, checked before anything is written.
@@ -143,30 +121,13 @@ class Warehouse:
 
     def append(self, df: DataFrame, namespace: str, name: str) -> DataFrame:
         """Add the rows of ``df``: all of them once the call returns, none if it fails."""
-        final = self.path(namespace, name)
-        if not self.exists(namespace, name):
-            return self.replace(df, namespace, name)
-        existing = self.read(namespace, name)
-        if existing.schema.simpleString() != df.schema.simpleString():
-            raise ValueError(
-                f"append schema {df.schema.simpleString()} differs from {existing.schema.simpleString()}"
-            )
-        staging = self._stage(df, namespace, name)
-        moved: list[str] = []
-        try:
-            for status in self._fs.listStatus(self._p(staging)):
-                file_name = status.getPath().getName()
-                if file_name.startswith("_") or file_name.startswith("."):
-                    continue
-                target = f"{final}/{file_name}"
-                self._rename(f"{staging}/{file_name}", target)
-                moved.append(target)
-        except BaseException:
-            for target in moved:
-                self._fs.delete(self._p(target), False)
-            self._delete_own(staging)
-            raise
-        self._delete_own(staging)
+        versions = self.versions(namespace, name)
+        earlier = (versions.current() or {"folders": []})["folders"]
+        if earlier:
+            existing = self.read(namespace, name).schema.simpleString()
+            if existing != df.schema.simpleString():
+                raise ValueError(f"append schema {df.schema.simpleString()} differs from {existing}")
+        self._add(lambda path: df.write.parquet(path), versions, earlier)
         return self.read(namespace, name)
 
     def append_unique(
@@ -174,62 +135,41 @@ class Warehouse:
     ) -> tuple[DataFrame, DataFrame]:
         """Append ``batch`` only if no key of it occurs twice in it or in the table.
 
-        Returns the table afterwards and the clashing keys (empty on success).
-        Clashes are found with an aggregate and a semi-join, so only key
-        columns are shuffled and nothing is collected beyond a ``take(1)``.
+        Returns the table afterwards and all clashing keys, which are also
+        stored as ``<name>_clashes`` (empty on success).  Clashes are found
+        with an aggregate and a semi-join, so only key columns are shuffled.
         """
         key = list(key)
-        within = batch.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(*key)
+        clashes = batch.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(*key)
         if self.exists(namespace, name):
             stored = self.read(namespace, name).select(*key)
-            against = batch.select(*key).join(stored, key, "left_semi")
-            clashes = within.unionByName(against).distinct()
-        else:
-            clashes = within
-        if clashes.take(1):
-            return (self.read(namespace, name) if self.exists(namespace, name) else batch.limit(0)), clashes
-        return self.append(batch, namespace, name), clashes.limit(0)
+            clashes = clashes.unionByName(batch.select(*key).join(stored, key, "left_semi")).distinct()
+        clashes = self.replace(clashes, namespace, f"{name}_clashes")
+        if clashes.isEmpty():
+            return self.append(batch, namespace, name), clashes
+        return (self.read(namespace, name) if self.exists(namespace, name) else batch.limit(0)), clashes
 
     # -- stage markers -----------------------------------------------------
-    def marker_path(self, stage: str) -> str:
-        return f"{self.root}/_stages/{stage}.json"
+    def _marks(self, stage: str) -> Versions:
+        return self.versions("_stages", stage)
 
     def stage_done(self, stage: str, fingerprint: str) -> bool:
-        path = self._p(self.marker_path(stage))
-        if not self._fs.exists(path):
-            return False
-        stream = self._fs.open(path)
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            text = reader.readLine()
-        finally:
-            stream.close()
-        try:
-            return json.loads(text or "{}").get("fingerprint") == fingerprint
-        except ValueError:
-            return False
+        return (self._marks(stage).current() or {}).get("fingerprint") == fingerprint
 
     def mark_stage(self, stage: str, fingerprint: str) -> None:
-        path = self._p(self.marker_path(stage))
-        out = self._fs.create(path, True)
-        try:
-            out.write(json.dumps({"stage": stage, "fingerprint": fingerprint}).encode("utf-8"))
-        finally:
-            out.close()
+        self._marks(stage).publish({"stage": stage, "fingerprint": fingerprint})
 
     def source_fingerprint(self, paths: Sequence[str]) -> str:
         """Digest of the listed inputs' file names, sizes and modification times."""
         parts = []
         for p in paths:
-            path = self._p(p)
+            path = self._Path(p)
             fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
             it = fs.listFiles(path, True)
             while it.hasNext():
                 st = it.next()
                 parts.append(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}")
-        return hashlib.sha256("\n".join(sorted(parts)).encode("utf-8")).hexdigest()
+        return hashlib.sha256(json.dumps(sorted(parts)).encode("utf-8")).hexdigest()
 
 
 def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -238,7 +178,5 @@ def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
     Tables of different sources never mix: the folder is named by a digest
     of the source path.
     """
-    from wayfare.session import shared_dir
-
     digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return Warehouse(spark, f"{shared_dir(spark)}/wayfare-tables/{LAYOUT_VERSION}/{digest}")

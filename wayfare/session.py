@@ -31,6 +31,20 @@ def build_session(
     return builder.getOrCreate()
 
 
+def default_shared_dir(master: str, warehouse: str) -> str:
+    """The folder to use when the session names none: only for a master that runs in this process.
+
+    On a cluster the default table location is a folder on the driver's own
+    disk, which executors cannot see.
+    """
+    single = master == "local" or master.startswith("local[")
+    if not single and warehouse.startswith(("file:", "/")):
+        raise ValueError(
+            f"set spark.checkpoint.dir to a folder that all executors share: {warehouse} is on the driver's disk"
+        )
+    return warehouse.rstrip("/") + "/_checkpoints"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and checkpoints.
 
@@ -38,7 +52,7 @@ def shared_dir(spark: SparkSession) -> str:
     executor and a restarted driver see the same files.  When the session
     names none, a folder under Spark's own table location
     (``spark.sql.warehouse.dir``) is registered as the checkpoint folder and
-    used instead.
+    used instead; on a cluster that location must be on shared storage.
     """
     value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
@@ -49,6 +63,6 @@ def shared_dir(spark: SparkSession) -> str:
             jvm = spark.sparkContext._jvm
             value = jvm.org.apache.hadoop.fs.Path(current.get()).getParent().toString()
     if not value:
-        value = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        value = default_shared_dir(spark.sparkContext.master, spark.conf.get("spark.sql.warehouse.dir"))
         spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")

@@ -77,8 +77,9 @@ def load_table(
         conn.commit()
         conn.setAutoCommit(True)
     except BaseException:
-        conn.rollback()
-        conn.setAutoCommit(True)
+        if not conn.getAutoCommit():
+            conn.rollback()
+            conn.setAutoCommit(True)
         if created:
             conn.createStatement().executeUpdate(f"DROP TABLE {table}")
         raise

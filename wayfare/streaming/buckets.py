@@ -2,11 +2,12 @@
 
 Streaming jobs keep their state and results in such tables.  A micro-batch
 touches some buckets; for those it recomputes the full contents from the
-stored rows plus the batch, writes them to a staging folder, and swaps each
-bucket folder in with renames.  Because a bucket's new contents are a pure
-function of (stored rows ∪ batch), replaying a batch after a crash rewrites
-the same contents: the update is idempotent, which together with the
-stream checkpoint gives exactly-once results.
+stored rows plus the batch and writes them to a new folder.  One manifest says
+which folder holds which bucket (see :mod:`wayfare.plans.manifest`), so all
+touched buckets change at once, or none does if the process ends half-way.
+Because a bucket's new contents are a pure function of (stored rows ∪ batch),
+replaying a batch rewrites the same contents: the update is idempotent, which
+together with the stream checkpoint gives exactly-once results.
 
 All rows of one bucket key share a bucket, so per-key work (deduplication,
 key clashes, per-user statistics) can be done bucket by bucket.
@@ -14,13 +15,14 @@ key clashes, per-user statistics) can be done bucket by bucket.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wayfare.plans.manifest import Versions
+
 BUCKET = "bucket"
 
 
@@ -41,28 +43,32 @@ class BucketedTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.buckets = buckets
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.versions = Versions(spark, self.path)
+        stored = (self.versions.current() or {}).get("buckets", buckets)
+        if stored != buckets:
+            raise ValueError(f"{self.path} has {stored} buckets, not {buckets}")
 
     @property
     def stored_schema(self) -> T.StructType:
         return T.StructType([*self.schema.fields, T.StructField(BUCKET, T.IntegerType(), True)])
 
     def exists(self) -> bool:
-        return bool(self._fs.exists(self._Path(self.path)))
+        return self.versions.current() is not None
+
+    def _folders(self) -> dict[str, str]:
+        """The folder of every bucket that has rows."""
+        return (self.versions.current() or {"folders": {}})["folders"]
 
     def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
         """Rows of the given buckets (all when None), with the ``bucket`` column.
 
-        The bucket filter prunes partitions, so only those folders are listed and read.
+        Only the folders of these buckets are listed and read.
         """
-        if not self.exists():
+        folders = self._folders()
+        chosen = folders if buckets is None else {str(int(b)) for b in buckets} & folders.keys()
+        if not chosen:
             return self.spark.createDataFrame([], self.stored_schema)
-        df = self.spark.read.schema(self.stored_schema).option("basePath", self.path).parquet(self.path)
-        if buckets is not None:
-            df = df.where(F.col(BUCKET).isin(list(buckets)))
-        return df
+        return self.spark.read.schema(self.stored_schema).parquet(*(f"{self.path}/{folders[b]}" for b in sorted(chosen)))
 
     def rows(self) -> DataFrame:
         """The table's rows without the bucket column."""
@@ -73,40 +79,23 @@ class BucketedTable:
         buckets = sorted(set(int(b) for b in buckets))
         if not buckets:
             return
-        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        trash = f"{self.path}/_trash/{uuid.uuid4().hex}"
         rows = df.select(*[f.name for f in self.stored_schema.fields]).where(F.col(BUCKET).isin(buckets))
-        # Rebalance keeps each bucket's rows together but lets adaptive
-        # execution split a very large bucket over several writers.
-        try:
-            rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(staging)
-        except BaseException:
-            self._fs.delete(self._Path(staging), True)
-            raise
-        self._fs.mkdirs(self._Path(trash))
-        moved: list[int] = []
+        version = self.versions.new_folder()
         try:
-            for b in buckets:
-                src = self._Path(f"{staging}/{BUCKET}={b}")
-                dst = self._Path(f"{self.path}/{BUCKET}={b}")
-                if not self._fs.exists(src):
-                    self._fs.mkdirs(src)
-                if self._fs.exists(dst):
-                    if not self._fs.rename(dst, self._Path(f"{trash}/{BUCKET}={b}")):
-                        raise OSError(f"could not move {dst} aside")
-                    moved.append(b)
-                if not self._fs.rename(src, dst):
-                    raise OSError(f"could not move {src} into place")
+            # Rebalance keeps each bucket's rows together but lets adaptive
+            # execution split a very large bucket over several writers.
+            split = rows.hint("rebalance", BUCKET).withColumn("part", F.col(BUCKET))
+            split.write.partitionBy("part").parquet(f"{self.path}/{version}")
+            old = self._folders()
+            folders = {b: folder for b, folder in old.items() if int(b) not in buckets}
+            folders |= {str(b): f"{version}/part={b}" for b in buckets if self.versions.has(f"{version}/part={b}")}
+            self.versions.publish({"buckets": self.buckets, "folders": folders})
         except BaseException:
-            # Put back every old bucket whose replacement did not land.
-            for b in moved:
-                dst = self._Path(f"{self.path}/{BUCKET}={b}")
-                if not self._fs.exists(dst):
-                    self._fs.rename(self._Path(f"{trash}/{BUCKET}={b}"), dst)
-            self._fs.delete(self._Path(staging), True)
+            self.versions.discard(version)
             raise
-        self._fs.delete(self._Path(staging), True)
-        self._fs.delete(self._Path(trash), True)
+        for b in buckets:
+            if str(b) in old:
+                self.versions.discard(old[str(b)])
 
     def replace_all(self, df: DataFrame) -> None:
         self.replace_buckets(df, range(self.buckets))
