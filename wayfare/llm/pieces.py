@@ -40,13 +40,14 @@ class PieceTransducer:
             raise ValueError("only unigram and BPE models with leading space marks can be compiled")
         self.prefix = _MARK if rules.add_dummy_prefix else ""
         self.merges = trainer.model_type == 2
-        self.pieces = [piece.piece for piece in model.pieces]
-        self.kinds = [piece.type for piece in model.pieces]
+        self.texts = [
+            bytes([int(p.piece[3:5], 16)]) if p.type == 6 else b"" if p.type == 3 else p.piece.encode() for p in model.pieces
+        ]
         normal = {p.piece: (i, p.score) for i, p in enumerate(model.pieces) if p.type in (1, 4)}
         self.arcs = {text: (number, 0.0 if self.merges else -score) for text, (number, score) in normal.items()}
-        self.rank = {text: (-score, number) for text, (number, score) in normal.items()}
+        self.rank = {text: -score for text, (_, score) in normal.items()}
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == 6}
-        self.unknown = self.kinds.index(2)
+        self.unknown = next(i for i, p in enumerate(model.pieces) if p.type == 2)
         self.longest = max(map(len, normal), default=1)
         # Where no piece can lie across, a text is cut; the parts recur, and are encoded once.
         inner = any(_MARK in text.lstrip(_MARK) for text in normal)
@@ -55,26 +56,36 @@ class PieceTransducer:
         self.pairs: dict[tuple[str, str], bool] = {}
         self.limit = limit
 
-    def merged(self, text: str) -> list[str]:
-        """Merge neighbours into the best piece there is, from single characters on."""
-        symbols = list(text)
-        while len(symbols) > 1:
-            ranks = [self.rank.get(a + b, (_INFINITE, 0))[0] for a, b in zip(symbols, symbols[1:])]
-            best = min(ranks)
-            if best == _INFINITE:
-                break
-            at = ranks.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols
-
     def may_follow(self, left: str, right: str) -> bool:
+        """Whether merging the characters of both, best piece first, ends in these two pieces."""
+        if left + right in self.rank:
+            return False
         pair = left, right
         if pair not in self.pairs:
             if len(self.pairs) >= self.limit:
                 self.pairs.clear()
-            self.pairs[pair] = self.merged(left + right) == [left, right]
+            self.pairs[pair] = self._stay_apart(left, right)
         return self.pairs[pair]
 
+    def _stay_apart(self, left: str, right: str) -> bool:
+        rank, symbols, cut = self.rank, list(left + right), len(left)
+        costs = [rank.get(a + b, _INFINITE) for a, b in zip(symbols, symbols[1:])]
+        while costs:
+            best = min(costs)
+            if best == _INFINITE:
+                break
+            at = costs.index(best)
+            if at == cut - 1:
+                return False  # this merge joins the two
+            cut -= at < cut
+            symbols[at] += symbols.pop(at + 1)
+            del costs[at]
+            if at:
+                costs[at - 1] = rank.get(symbols[at - 1] + symbols[at], _INFINITE)
+            if at < len(costs):
+                costs[at] = rank.get(symbols[at] + symbols[at + 1], _INFINITE)
+        return len(symbols) == 2
+
     def shortest_path(self, text: str) -> bytes:
         """The ids of a normalised text as little-endian uint32 bytes."""
         best = [(0.0, 0, "")] + [(_INFINITE, 0, "")] * len(text)  # weight, where the last arc began, its piece
@@ -89,6 +100,8 @@ class PieceTransducer:
                 weight += 1e6 if arc is None else arc[1]
                 if weight < best[end][0] and (not self.merges or not before or self.may_follow(before, piece)):
                     best[end] = weight, start, piece
+                    if self.merges:
+                        break  # there is one such path only
         ids, end = [], len(text)
         while end:
             _, start, piece = best[end]
@@ -115,11 +128,8 @@ class PieceTransducer:
 
     def decode(self, ids: bytes) -> str:
         """The text of encoded ids."""
-        parts: list[bytes] = []
-        for number in np.frombuffer(ids, "<u4").tolist():
-            piece, kind = self.pieces[number], self.kinds[number]
-            parts.append(bytes([int(piece[3:5], 16)]) if kind == 6 else b"" if kind == 3 else piece.encode())
-        text = b"".join(parts).decode("utf-8", "replace").replace(_MARK, " ")
+        data = b"".join(map(self.texts.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        text = data.decode("utf-8", "replace").replace(_MARK, " ")
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
