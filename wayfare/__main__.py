@@ -23,7 +23,7 @@ JOBS = {
         (feature_jobs, ["build_user_base", "build_order_detail", "build_action_detail", "province_codes",
                         "encode_profiles", "user_features", "user_features_test", "user_features_wide",
                         "user_features_as_of", "custom_sql_features", "order_stats_by_user",
-                        "action_stats_by_user", "action_type_counts", "recency_stats_by_type",
+                        "action_stats_by_user", "action_type_counts", "user_sessions", "recency_stats_by_type",
                         "orphan_comments", "comment_user_mismatch", "actions_without_profile",
                         "users_without_label", "format_action_times", "clean_comment_text"]),
         (table_jobs, ["sink_if_absent", "append_actions", "replace_table_staged", "jdbc_roundtrip"]),

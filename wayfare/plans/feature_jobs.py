@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.functions.text import keyword_list, tag_list
 from wayfare.functions.time import DEFAULT_ZONE, format_epoch
-from wayfare.operators import aggregates, detail, encode, features, quality
+from wayfare.operators import aggregates, detail, encode, features, quality, sessions
 from wayfare.plans.load import cleaned, split_tables, training_codes
 from wayfare.sources.schemas import FEATURE_COLUMNS
 from wayfare.plans.warehouse import warehouse_for
@@ -154,6 +154,11 @@ def action_stats_by_user(spark: SparkSession, source_dir: str) -> DataFrame:
     return aggregates.action_stats(cleaned(spark, source_dir, ACTIONS))
 
 
+def user_sessions(spark: SparkSession, source_dir: str, gap: int = sessions.DEFAULT_GAP) -> DataFrame:
+    """App sessions of the training users, with how far each got toward an order."""
+    return sessions.user_sessions(cleaned(spark, source_dir, ACTIONS), gap)
+
+
 def action_type_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Actions per user and non-NULL type, in long form."""
     return aggregates.action_type_counts(cleaned(spark, source_dir, ACTIONS))
@@ -333,6 +338,19 @@ SELECT userid, max(actionTime) AS lstacttime, max(actionType) AS maxact,
 FROM clean_actions GROUP BY userid
 """)
 
+USER_SESSIONS_SQL = _sql("""
+, marked AS (
+  SELECT *, CASE WHEN actionTime - lag(actionTime) OVER w <= 1800 THEN 0 ELSE 1 END AS starts
+  FROM clean_actions WINDOW w AS (PARTITION BY userid ORDER BY actionTime)),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY userid ORDER BY actionTime) AS session FROM marked)
+SELECT userid, min(actionTime) AS session_start, max(actionTime) AS session_end,
+       CAST(count(*) AS BIGINT) AS actions,
+       CAST(count(CASE WHEN actionType BETWEEN 5 AND 9 THEN 1 END) AS BIGINT) AS actions59,
+       max(actionType) AS maxact
+FROM numbered GROUP BY userid, session
+""")
+
 ACTION_TYPE_COUNTS_SQL = _sql("""
 SELECT userid, actionType, CAST(count(*) AS BIGINT) AS numact
 FROM clean_actions WHERE actionType IS NOT NULL GROUP BY userid, actionType
