@@ -48,7 +48,7 @@ def subwords(text: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Embeddings already multiplied by the softmax weights: one row of logits per bucket."""
+    """Embeddings already multiplied by the softmax weights: one row per language, one logit per bucket."""
 
     languages: tuple[str, ...]
     logits: np.ndarray
@@ -61,8 +61,7 @@ class LanguageModel:
         if not text or not any(map(str.isalpha, text)) or not self.languages:
             return "und", 0.0
         grams = subwords(text.encode("utf-8", "surrogatepass"))
-        # Long texts are summed part by part, which bounds the memory.
-        total = sum(self.logits[grams[i : i + 100_000]].sum(0, dtype=float) for i in range(0, len(grams), 100_000))
+        total = np.array([row.take(grams).sum(dtype=float) for row in self.logits])
         shares = softmax((total / max(len(grams), 1) + self.bias) / self.temperature)
         best = int(shares.argmax())
         return self.languages[best], float(shares[best])
@@ -106,9 +105,9 @@ def train(
             weights -= 0.01 * step * np.outer(mean, error)
             bias -= 0.001 * step * error
             embeddings[found] -= step * shares[:, None] * back
-    logits = embeddings @ weights
+    logits = np.ascontiguousarray((embeddings @ weights).T)
     held = [i for i in range(len(texts)) if i % 10 == 0 or len(texts) < 20]
-    scores = np.array([bags[i][1] @ logits[bags[i][0]] + bias for i in held])
+    scores = np.array([logits[:, bags[i][0]] @ bags[i][1] + bias for i in held])
     truth = target[held]
 
     def loss(temperature: float) -> float:
@@ -155,7 +154,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     is null or has no letter; ``accepted`` is false for those and for scores
     below the model's calibrated bound.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # 2**16 rows of logits
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # 2**16 logits per language
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = shared.value
