@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from wayfare.plans import feature_jobs
+from wayfare.plans.warehouse import warehouse_for
 
 
 def _final_plan(df) -> str:
@@ -28,6 +31,24 @@ def test_wide_table_scans_actions_once(spark, sf_mid):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_action_statistics_shuffle_twice(spark, sf_mid):
+    plan = _final_plan(feature_jobs.action_stats_by_user(spark, sf_mid))
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2
+
+
+def test_scoring_split_uses_the_stored_dictionary(spark, sf_small):
+    codes = feature_jobs.province_codes(spark, sf_small)
+    moved = codes.withColumn("code", (F.col("code") + 1000).cast("int"))
+    warehouse_for(spark, sf_small).replace(moved, "train", "province_codes")
+    try:
+        known = feature_jobs.encode_profiles(spark, sf_small, "test").where("province >= 0")
+        assert known.count() == known.where("province >= 1000").count() > 0
+        known = feature_jobs.user_features_frame(spark, sf_small, "test").where("province >= 0")
+        assert known.count() == known.where("province >= 1000").count() > 0
+    finally:
+        feature_jobs.province_codes(spark, sf_small)
+
+
 def test_materialize_query(spark, sf_small, scratch_dir):
     from wayfare.plans.load import cleaned
     from wayfare.plans.warehouse import Warehouse

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from wayfare.operators.validate import annotate, clean_rows, violation_counts
+from wayfare.operators.validate import annotate, clashing_keys, clean_rows, invalid_rows, violation_counts
 from wayfare.plans import feature_jobs as fj
 from wayfare.plans.load import cleaned
 from wayfare.sources.schemas import ACTIONS, COMMENTS, LABELS, ORDERS, PROFILES
@@ -112,6 +112,8 @@ def test_action_validation_matches_brute_force(spark, rows):
     assert counts["repeated_row"] == len(rows) - len(set(rows))
     assert {tuple(r)[:3] for r in annotated if not r["rules"]} == got
     assert Counter(tuple(r)[:3] for r in annotated) == Counter(set(rows))
+    invalid = invalid_rows(df, ACTIONS, clashing_keys(df, ACTIONS)).collect()
+    assert Counter(map(str, invalid)) == Counter(str(r) for r in annotated if r["rules"])
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -122,6 +124,8 @@ def test_label_validation_matches_brute_force(spark, rows):
     assert got == brute_force_clean(rows, (0,), (0, 1), (0, 1), labels=True)
     annotated = annotate(df, LABELS).collect()
     assert {tuple(r)[:2] for r in annotated if not r["rules"]} == got
+    invalid = invalid_rows(df, LABELS, clashing_keys(df, LABELS)).collect()
+    assert Counter(map(str, invalid)) == Counter(str(r) for r in annotated if r["rules"])
 
 
 # -- aggregates against brute-force versions ---------------------------------

@@ -9,8 +9,9 @@ Rules, in the order they are reported:
 * ``duplicate_key`` – after collapsing repeats, another row has the same
   non-NULL key.  Every row of such a key is invalid.
 
-Plan shape (two shuffles, both partially aggregated map-side, so a hot key or
-a massively repeated row is combined before it is shuffled):
+Valid rows alone (:func:`clean_rows`) take one shuffle, on the key.  Judging
+every row (:func:`annotate`) takes two, both partially aggregated map-side, so
+a hot key or a massively repeated row is combined before it is shuffled:
 
 1. ``groupBy(all columns).count()`` collapses exact repeats and keeps the copy
    count, so repeat statistics need no second pass.
@@ -57,6 +58,17 @@ def key_present(spec: TableSpec) -> Column:
     return _all([F.col(c).isNotNull() for c in spec.key])
 
 
+def broken_rules(spec: TableSpec) -> Column:
+    """The rules that a row breaks, as a list; ``_clash`` is true for rows of clashing keys."""
+    return F.array_compact(
+        F.array(
+            F.when(null_required(spec), F.lit("null_required")),
+            F.when(negative(spec), F.lit("negative")),
+            F.when(F.coalesce(F.col("_clash"), F.lit(False)), F.lit("duplicate_key")),
+        )
+    )
+
+
 def collapse_repeats(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Distinct rows of the declared columns with the number of raw copies of each."""
     return raw.groupBy(*spec.columns).agg(F.count(F.lit(1)).alias(COPIES))
@@ -76,11 +88,7 @@ def annotate(raw: DataFrame, spec: TableSpec) -> DataFrame:
     subtrees differ and double the scan).  The group of NULL keys is
     combined map-side like any other and then dropped.
     """
-    return annotate_distinct(collapse_repeats(raw, spec), spec)
-
-
-def annotate_distinct(distinct: DataFrame, spec: TableSpec) -> DataFrame:
-    """:func:`annotate` over rows already collapsed by :func:`collapse_repeats`."""
+    distinct = collapse_repeats(raw, spec)
     row_bad = null_required(spec) | negative(spec)
     counted = F.count_if(~row_bad) if spec is LABELS else F.count(F.lit(1))
     clashes = (
@@ -93,50 +101,52 @@ def annotate_distinct(distinct: DataFrame, spec: TableSpec) -> DataFrame:
     # broadcasts the (normally small) clash set, or splits a skewed
     # partition, such as the one holding NULL keys, when it is large.
     both = distinct.join(clashes, on=list(spec.key), how="left")
+    return both.select(*spec.columns, COPIES, broken_rules(spec).alias(RULE_LIST))
 
-    rules = F.array_compact(
-        F.array(
-            F.when(null_required(spec), F.lit("null_required")),
-            F.when(negative(spec), F.lit("negative")),
-            F.when(F.coalesce(F.col("_clash"), F.lit(False)), F.lit("duplicate_key")),
-        )
-    )
-    return both.select(*spec.columns, COPIES, rules.alias(RULE_LIST))
+
+def _other_columns(spec: TableSpec) -> list[str]:
+    return [c for c in spec.columns if c not in spec.key]
+
+
+def _by_key(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per key with its least values, and whether all its rows are equal (``_equal``).
+
+    NULLs are equal.  Of labels only rows that pass the row rules are judged.
+    """
+    if spec is LABELS:
+        raw = raw.where(~(null_required(spec) | negative(spec)))
+    rows = F.count(F.lit(1))
+    equal = [(F.count(c) == 0) | ((F.count(c) == rows) & (F.min(c) == F.max(c))) for c in _other_columns(spec)]
+    return raw.groupBy(*spec.key).agg(_all(equal).alias("_equal"), *[F.min(c).alias(c) for c in _other_columns(spec)])
 
 
 def clean_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """The valid rows alone, in one linear plan.
-
-    After collapsing repeats, a second aggregation by key keeps a key only
-    when it holds exactly one distinct row (one valid row, for labels) that
-    passes the row rules; that row's values are read back from the
-    aggregate, since a one-row group determines them.  Both aggregations
-    combine map-side, so a hot key or a hot repeated row is reduced before it
-    is shuffled, and filters that consumers add (say, non-NULL userid) push
-    straight into the single scan.
+    """The valid rows alone, in one aggregation by key.
+
+    Exact repeats merge by themselves; a key whose rows are all equal has its
+    least values for a row.  The aggregation combines map-side, so a hot key
+    or a hot repeated row is reduced before it is shuffled, and filters that
+    consumers add (say, non-NULL userid) push straight into the single scan.
     """
-    return clean_distinct(collapse_repeats(raw, spec), spec)
+    valid = F.col("_equal") & key_present(spec) & ~(null_required(spec) | negative(spec))
+    return _by_key(raw, spec).where(valid).select(*spec.columns)
 
 
-def clean_distinct(distinct: DataFrame, spec: TableSpec) -> DataFrame:
-    """:func:`clean_rows` over rows already collapsed by :func:`collapse_repeats`."""
-    row_ok = ~(null_required(spec) | negative(spec))
-    others = [c for c in spec.columns if c not in spec.key]
-    if spec is LABELS:
-        # One distinct valid row per user; invalid rows of the user do not count.
-        grouped = distinct.groupBy(*spec.key).agg(
-            F.count_if(row_ok).alias("_n"),
-            *[F.max(F.when(row_ok, F.col(c))).alias(c) for c in others],
-        )
-        kept = grouped.where((F.col("_n") == 1) & key_present(spec))
-    else:
-        grouped = distinct.groupBy(*spec.key).agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min(row_ok.cast("int")).alias("_ok"),
-            *[F.first(c).alias(c) for c in others],
-        )
-        kept = grouped.where((F.col("_n") == 1) & (F.col("_ok") == 1) & key_present(spec))
-    return kept.select(*spec.columns)
+def clashing_keys(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """The non-NULL keys that rows with different values share."""
+    return _by_key(raw, spec).where(~F.col("_equal") & key_present(spec)).select(*spec.key)
+
+
+def invalid_rows(raw: DataFrame, spec: TableSpec, clashes: DataFrame) -> DataFrame:
+    """Distinct invalid rows with their copy count and rules, given the table's :func:`clashing_keys`.
+
+    With few clashing keys their join is a broadcast, and only invalid rows are shuffled.
+    """
+    marked = raw.join(clashes.select(*spec.key, F.lit(True).alias("_clash")), on=list(spec.key), how="left")
+    clash = F.coalesce(F.col("_clash"), F.lit(False))
+    invalid = marked.where(null_required(spec) | negative(spec) | clash)
+    counted = invalid.groupBy(*spec.columns, "_clash").agg(F.count(F.lit(1)).alias(COPIES))
+    return counted.select(*spec.columns, COPIES, broken_rules(spec).alias(RULE_LIST))
 
 
 @dataclass

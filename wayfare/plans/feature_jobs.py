@@ -55,18 +55,37 @@ def build_action_detail(spark: SparkSession, source_dir: str, split: str = "trai
 # -- dictionary and encodings -----------------------------------------------
 def province_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Province dictionary fitted on training profiles; stored for the scoring split."""
-    return warehouse_for(spark, source_dir).replace(training_codes(spark, source_dir), "train", "province_codes")
+    wh = warehouse_for(spark, source_dir)
+    key = wh.source_fingerprint([resolve_path(spark, source_dir, PROFILES, "train")])
+    codes = wh.replace(training_codes(spark, source_dir), "train", "province_codes")
+    wh.mark_stage("province_codes", key)
+    return codes
+
+
+def codes_for(spark: SparkSession, source_dir: str, split: str) -> DataFrame:
+    """The dictionary that codes a split's provinces.
+
+    The training split fits it in the same plan.  The scoring split reads the
+    stored one, which is rebuilt only when the training profiles changed.
+    """
+    if split == "train":
+        return training_codes(spark, source_dir)
+    wh = warehouse_for(spark, source_dir)
+    key = wh.source_fingerprint([resolve_path(spark, source_dir, PROFILES, "train")])
+    if wh.exists("train", "province_codes") and wh.stage_done("province_codes", key):
+        return wh.read("train", "province_codes")
+    return province_codes(spark, source_dir)
 
 
 def encode_profiles(spark: SparkSession, source_dir: str, split: str = "train") -> DataFrame:
     """Profiles of a split with province coded by the training dictionary and age as a decade."""
-    return encode.encode_profiles(cleaned(spark, source_dir, PROFILES, split), training_codes(spark, source_dir))
+    return encode.encode_profiles(cleaned(spark, source_dir, PROFILES, split), codes_for(spark, source_dir, split))
 
 
 # -- feature tables ---------------------------------------------------------
 def user_features_frame(spark: SparkSession, source_dir: str, split: str = "train") -> DataFrame:
     """The feature rows of a split as a lazy plan over the raw tables (nothing stored)."""
-    return features.user_features(split_tables(spark, source_dir, split), training_codes(spark, source_dir))
+    return features.user_features(split_tables(spark, source_dir, split), codes_for(spark, source_dir, split))
 
 
 # Bump when the feature definitions change, so stored tables are rebuilt.
@@ -110,7 +129,7 @@ def current_user_features(spark: SparkSession, source_dir: str, split: str = "tr
 
 def user_features_wide(spark: SparkSession, source_dir: str, split: str = "train") -> DataFrame:
     """The 62-column table: flagship columns plus per-type counts and gap statistics."""
-    return features.user_features_wide(split_tables(spark, source_dir, split), training_codes(spark, source_dir))
+    return features.user_features_wide(split_tables(spark, source_dir, split), codes_for(spark, source_dir, split))
 
 
 def user_features_as_of(spark: SparkSession, source_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:

@@ -1,34 +1,27 @@
 """Ingest jobs: raw table → validated, cleaned table plus quarantine.
 
 Each job reads one raw table of a split with its declared schema, validates
-and cleans it, and writes two tables in the split's namespace: the cleaned
-table under the input's name and ``<name>_quarantine`` with every distinct
-invalid row, the rules it breaks and its raw copy count.  Both writes are
-staged, so a failed run leaves the earlier tables in place and a rerun
-rewrites the same contents.
+and cleans it, and writes three tables in the split's namespace: the cleaned
+table under the input's name, ``<name>_quarantine`` with every distinct
+invalid row, the rules it breaks and its raw copy count, and
+``<name>_clashing_keys``.  All writes are staged, so a failed run leaves the
+earlier tables in place and a rerun rewrites the same contents.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wayfare.operators.ingest import clean_columns
-from wayfare.operators.validate import (
-    RULE_LIST,
-    annotate_distinct,
-    clean_distinct,
-    collapse_repeats,
-    violation_counts,
-)
+from wayfare.operators.validate import clashing_keys, clean_rows, invalid_rows, violation_counts
 from wayfare.plans.warehouse import Warehouse, warehouse_for
 from wayfare.sources.raw import read_raw
 from wayfare.sources.schemas import ACTIONS, COMMENTS, LABELS, ORDERS, PROFILES, TableSpec
 
 QUARANTINE_SUFFIX = "_quarantine"
+CLASHES_SUFFIX = "_clashing_keys"
 
 
 def run_ingest(
@@ -36,19 +29,14 @@ def run_ingest(
 ) -> DataFrame:
     """Validate, clean and store one raw table; returns the stored cleaned table.
 
-    The raw table is read and its repeats collapsed once; the distinct rows
-    are kept (memory, spilling to disk) for the two writes: the quarantine
-    from the annotated rows, the clean table from the per-key aggregate.
+    The clashing keys are stored first: their size is then known, and when
+    they are few the quarantine is read from the raw table without a shuffle
+    of its valid rows.
     """
-    distinct = collapse_repeats(read_raw(spark, source_dir, spec, split), spec)
-    distinct = distinct.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        quarantine = annotate_distinct(distinct, spec).where(F.size(RULE_LIST) > 0)
-        warehouse.replace(quarantine, split, spec.name + QUARANTINE_SUFFIX)
-        clean = clean_columns(clean_distinct(distinct, spec), spec)
-        return warehouse.replace(clean, split, spec.name)
-    finally:
-        distinct.unpersist()
+    raw = read_raw(spark, source_dir, spec, split)
+    clashes = warehouse.replace(clashing_keys(raw, spec), split, spec.name + CLASHES_SUFFIX)
+    warehouse.replace(invalid_rows(raw, spec, clashes), split, spec.name + QUARANTINE_SUFFIX)
+    return warehouse.replace(clean_columns(clean_rows(raw, spec), spec), split, spec.name)
 
 
 def ingest_actions(spark: SparkSession, source_dir: str, split: str = "train") -> DataFrame:
