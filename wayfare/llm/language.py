@@ -141,7 +141,8 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     bounds = [
         (row.lang, min(int(min((1.2 * each + 50) / row["count"], 1.0) * 2**64) - 2**63, 2**63 - 1)) for row in counts
     ]
-    near = keyed.join(docs.sparkSession.createDataFrame(bounds, "lang string, bound long"), "lang").filter("place <= bound")
+    limits = docs.sparkSession.createDataFrame(bounds, "lang string, bound long")  # at most ``sample`` rows
+    near = keyed.join(F.broadcast(limits), "lang").filter("place <= bound")
     order = F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id"))
     rows = near.withColumn("rank", order).filter(F.col("rank") <= each).orderBy("lang", "rank").select("lang", "text").collect()
     return train([row.text for row in rows], [row.lang for row in rows])
