@@ -15,7 +15,9 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from operator import itemgetter
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,12 +45,19 @@ class PieceTransducer:
         self.texts = [
             bytes([int(p.piece[3:5], 16)]) if p.type == 6 else b"" if p.type == 3 else p.piece.encode() for p in model.pieces
         ]
-        normal = {p.piece: (i, p.score) for i, p in enumerate(model.pieces) if p.type in (1, 4)}
-        self.arcs = {text: (number, 0.0 if self.merges else -score) for text, (number, score) in normal.items()}
-        self.rank = {text: -score for text, (_, score) in normal.items()}
+        normal = {p.piece: (i, -p.score) for i, p in enumerate(model.pieces) if p.type in (1, 4)}
+        self.ids = {text: number for text, (number, _) in normal.items()}
+        self.cost = {text: cost for text, (_, cost) in normal.items()}
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == 6}
         self.unknown = next(i for i, p in enumerate(model.pieces) if p.type == 2)
-        self.longest = max(map(len, normal), default=1)
+        self.heads: dict[str, list[tuple[str, float, float]]] = {}
+        self.tails: dict[str, list[tuple[str, float, float]]] = {}
+        self.arcs = ahocorasick.Automaton()
+        for text in sorted(normal, key=len):
+            if not self.merges or self._add_edges(text):
+                self.arcs.add_word(text, text)
+        self.arcs.make_automaton()
+        self.letters = frozenset(text for text in normal if len(text) == 1)
         # Where no piece can lie across, a text is cut; the parts recur, and are encoded once.
         inner = any(_MARK in text.lstrip(_MARK) for text in normal)
         self.parts = re.compile(r"(?s).+" if inner else rf"(?s){_MARK}*[^{_MARK}]+|{_MARK}+")
@@ -56,10 +65,36 @@ class PieceTransducer:
         self.pairs: dict[tuple[str, str], bool] = {}
         self.limit = limit
 
+    def _halves(self, text: str) -> tuple[str, str] | None:
+        """The two symbols that the last merge of a piece's characters joins; None if merging does not give the piece."""
+        symbols = list(text)
+        while len(symbols) > 2:
+            costs = [self.cost.get(a + b, _INFINITE) for a, b in zip(symbols, symbols[1:])]
+            if (best := min(costs)) == _INFINITE:
+                return None
+            at = costs.index(best)
+            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+        return symbols[0], symbols[1]
+
+    def _add_edges(self, text: str) -> bool:
+        """Note which symbols stand at the piece's two ends while it is merged, from when and until when.
+
+        Merges happen in the order of their costs, so these serve as times.
+        """
+        if len(text) == 1:
+            self.heads[text] = self.tails[text] = [(text, -_INFINITE, _INFINITE)]
+            return True
+        halves = self._halves(text)
+        if halves is None:
+            return False
+        for edges, half in ((self.heads, halves[0]), (self.tails, halves[1])):
+            inner = edges.get(half) or [(half, -_INFINITE, _INFINITE)]
+            made = max(self.cost[text], inner[0][1])
+            edges[text] = [(text, made, _INFINITE), (half, inner[0][1], made), *inner[1:]]
+        return True
+
     def may_follow(self, left: str, right: str) -> bool:
         """Whether merging the characters of both, best piece first, ends in these two pieces."""
-        if left + right in self.rank:
-            return False
         pair = left, right
         if pair not in self.pairs:
             if len(self.pairs) >= self.limit:
@@ -68,51 +103,51 @@ class PieceTransducer:
         return self.pairs[pair]
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        rank, symbols, cut = self.rank, list(left + right), len(left)
-        costs = [rank.get(a + b, _INFINITE) for a, b in zip(symbols, symbols[1:])]
-        while costs:
-            best = min(costs)
-            if best == _INFINITE:
-                break
-            at = costs.index(best)
-            if at == cut - 1:
-                return False  # this merge joins the two
-            cut -= at < cut
-            symbols[at] += symbols.pop(at + 1)
-            del costs[at]
-            if at:
-                costs[at - 1] = rank.get(symbols[at - 1] + symbols[at], _INFINITE)
-            if at < len(costs):
-                costs[at] = rank.get(symbols[at] + symbols[at + 1], _INFINITE)
-        return len(symbols) == 2
+        """True if no merge joins a symbol at the end of ``left`` with one at the beginning of ``right``."""
+        alone = -_INFINITE, _INFINITE
+        for tail, tail_made, tail_gone in self.tails.get(left) or [(left, *alone)]:
+            for head, head_made, head_gone in self.heads.get(right) or [(right, *alone)]:
+                cost = self.cost.get(tail + head)
+                if cost is not None:
+                    time = max(cost, tail_made, head_made)
+                    # Of equal merges the left one comes first.
+                    if time < tail_gone and time <= head_gone:
+                        return False
+        return True
 
     def shortest_path(self, text: str) -> bytes:
         """The ids of a normalised text as little-endian uint32 bytes."""
-        best = [(0.0, 0, "")] + [(_INFINITE, 0, "")] * len(text)  # weight, where the last arc began, its piece
-        for end in range(1, len(text) + 1):
-            for start in range(max(0, end - self.longest), end):
-                weight, _, before = best[start]
-                piece = text[start:end]
-                arc = self.arcs.get(piece)
-                if weight == _INFINITE or (arc is None and end - start > 1):
-                    continue
-                # A character without a piece passes as its bytes, at a weight above any piece's.
-                weight += 1e6 if arc is None else arc[1]
-                if weight < best[end][0] and (not self.merges or not before or self.may_follow(before, piece)):
-                    best[end] = weight, start, piece
-                    if self.merges:
-                        break  # there is one such path only
+        arcs = self.arcs.iter(text)  # by their ends
+        if not self.letters.issuperset(text):
+            # A character without a piece passes as its bytes, at a weight above any piece's.
+            others = [(at, char) for at, char in enumerate(text) if char not in self.letters]
+            arcs = sorted([*arcs, *others], key=itemgetter(0))
+        last: list[str | None] = ["", *[None] * len(text)]  # the piece that ends at each place of the best path
+        if self.merges:
+            pairs = self.pairs
+            for at, piece in arcs:
+                before = last[at + 1 - len(piece)]
+                if before is None or last[at + 1] is not None:
+                    continue  # there is one such path only
+                apart = not before or pairs.get((before, piece))
+                if apart or (apart is None and self.may_follow(before, piece)):
+                    last[at + 1] = piece
+        else:
+            weights = [0.0, *[_INFINITE] * len(text)]
+            for at, piece in arcs:
+                weight = weights[at + 1 - len(piece)] + self.cost.get(piece, 1e6)
+                if weight < weights[at + 1]:
+                    weights[at + 1], last[at + 1] = weight, piece
         ids, end = [], len(text)
         while end:
-            _, start, piece = best[end]
-            arc = self.arcs.get(piece)
-            if arc:
-                ids.append(arc[0])
+            piece = last[end]
+            if piece in self.ids:
+                ids.append(self.ids[piece])
             elif self.bytes:
                 ids += [self.bytes[byte] for byte in reversed(piece.encode("utf-8", "surrogatepass"))]
             else:
                 ids.append(self.unknown)
-            end = start
+            end -= len(piece)
         return np.array(ids[::-1], "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
@@ -122,8 +157,9 @@ class PieceTransducer:
         parts = self.parts.findall(self.prefix + text.replace(" ", _MARK))
         if len(self.known) > self.limit:
             self.known.clear()
-        for part in set(parts) - self.known.keys():
-            self.known[part] = self.shortest_path(part)
+        for part in parts:
+            if part not in self.known:
+                self.known[part] = self.shortest_path(part)
         return b"".join(map(self.known.__getitem__, parts))
 
     def decode(self, ids: bytes) -> str:
