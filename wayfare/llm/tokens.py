@@ -51,8 +51,8 @@ class TokenCache(dict):
             parts = [(text or "").replace("\n", " ").split(" ") for text in texts[start : start + 256]]
             if len(self) > self.limit:
                 self.clear()
-            if new := set().union(*parts).difference(self):
-                self.learn(list(new))
+            if new := [word for word in set().union(*parts) if word not in self]:
+                self.learn(new)
             coded += [b"".join(map(self.__getitem__, words)) for words in parts]
         return coded
 
