@@ -29,7 +29,7 @@ _INFINITE = float("inf")
 class PieceTransducer:
     """Encoder and decoder compiled from a SentencePiece model file."""
 
-    def __init__(self, path: str, limit: int = 500_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         from sentencepiece import sentencepiece_model_pb2
 
         model = sentencepiece_model_pb2.ModelProto()
@@ -46,7 +46,7 @@ class PieceTransducer:
             bytes([int(p.piece[3:5], 16)]) if p.type == 6 else b"" if p.type == 3 else p.piece.encode() for p in model.pieces
         ]
         normal = {p.piece: (i, -p.score) for i, p in enumerate(model.pieces) if p.type in (1, 4)}
-        self.ids = {text: number for text, (number, _) in normal.items()}
+        self.codes = {text: np.array(number, "<u4").tobytes() for text, (number, _) in normal.items()}
         self.cost = {text: cost for text, (_, cost) in normal.items()}
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == 6}
         self.unknown = next(i for i, p in enumerate(model.pieces) if p.type == 2)
@@ -126,9 +126,11 @@ class PieceTransducer:
         if self.merges:
             pairs = self.pairs
             for at, piece in arcs:
-                before = last[at + 1 - len(piece)]
-                if before is None or last[at + 1] is not None:
+                if last[at + 1] is not None:
                     continue  # there is one such path only
+                before = last[at + 1 - len(piece)]
+                if before is None:
+                    continue
                 apart = not before or pairs.get((before, piece))
                 if apart or (apart is None and self.may_follow(before, piece)):
                     last[at + 1] = piece
@@ -138,17 +140,17 @@ class PieceTransducer:
                 weight = weights[at + 1 - len(piece)] + self.cost.get(piece, 1e6)
                 if weight < weights[at + 1]:
                     weights[at + 1], last[at + 1] = weight, piece
-        ids, end = [], len(text)
+        codes, end = [], len(text)
         while end:
             piece = last[end]
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            elif self.bytes:
-                ids += [self.bytes[byte] for byte in reversed(piece.encode("utf-8", "surrogatepass"))]
-            else:
-                ids.append(self.unknown)
+            codes.append(self.codes.get(piece) or self._spelled(piece))
             end -= len(piece)
-        return np.array(ids[::-1], "<u4").tobytes()
+        return b"".join(reversed(codes))
+
+    def _spelled(self, char: str) -> bytes:
+        """The ids of a character that has no piece: those of its bytes, or the unknown one."""
+        ids = [self.bytes[byte] for byte in char.encode("utf-8", "surrogatepass")] if self.bytes else [self.unknown]
+        return np.array(ids, "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian uint32 bytes; none for a null or empty text."""
