@@ -44,3 +44,18 @@ def test_limits_follow_language_and_source(spark):
     assert [rows[2000 + i].kept for i in range(6)] == [False, True, False, True, True, False]
     assert [rows[2000 + i].base_failed for i in range(6)] == [False, False, True, False, False, True]
     assert judge_quality(frame.limit(0)).collect() == []
+
+
+def test_junk_does_not_lift_the_limits_of_its_source(spark):
+    draw = random.Random(5)
+
+    def text(mark="", length=5):
+        return " ".join("".join(draw.choices("abcdefgh", k=length)) + mark for _ in range(80))
+
+    # Deliberately corrupted texts, made up for the test: a third of one source, most of another.
+    docs = [(i, text("#" if i % 3 == 0 else ""), "en", "third") for i in range(150)]
+    docs += [(1000 + i, text("" if i % 5 == 0 else "#$%"), "en", "most") for i in range(150)]
+    docs += [(2000 + i, text(), "en", "clean") for i in range(60)] + [(3000, text(length=11), "en", "clean")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string")
+    kept = {row.doc_id for row in judge_quality(frame).filter("kept").collect()}
+    assert kept == {doc_id for doc_id, words, *_ in docs if "#" not in words and doc_id != 3000}

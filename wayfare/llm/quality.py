@@ -3,7 +3,8 @@
 Fixed base rules reject very short and very repetitive texts.  The other
 limits come from the corpus: mergeable quantile sketches (KLL) of each measure
 per language and source, from which an upper fence is read; documents are then
-joined with their group's fences.
+joined with their group's fences.  The fences rest on the lower half of a group,
+so junk in up to half of its documents does not lift them out of reach.
 """
 
 from __future__ import annotations
@@ -21,13 +22,15 @@ from wayfare.llm.storage import stored
 _SYMBOLS = b"#*$%&|<>"
 _GAPS = b" \t\n\x0b\x0c\r"
 
-#: Measures in parts per thousand: the smallest upper limit that a group may set.
+#: Measures in parts per thousand: how far above the usual value a limit lies at least.
 MEASURES = {
-    "symbols": ("1000 * n_symbols div greatest(n_words, 1)", 100),
-    "dup_lines": ("1000 * n_dup_lines div greatest(n_lines, 1)", 600),
+    "symbols": ("1000 * n_symbols div greatest(n_words, 1)", 80),
+    "dup_lines": ("1000 * n_dup_lines div greatest(n_lines, 1)", 400),
     "repeats": ("1000 * n_repeat_words div greatest(n_words, 1)", 400),
-    "word_length": ("1000 * word_chars div greatest(n_words, 1)", 12_000),
+    "word_length": ("1000 * word_chars div greatest(n_words, 1)", 3_000),
 }
+#: Symbols per thousand words that no group's limit exceeds, even if most of its documents do.
+MOST_SYMBOLS = 2_000
 #: Documents of a group below which the whole corpus sets the limits.
 LEAST_GROUP = 30
 
@@ -91,9 +94,10 @@ def document_measures(docs: DataFrame) -> DataFrame:
 def fences(measured: DataFrame) -> DataFrame:
     """Per language and source, the upper limit of each measure.
 
-    The limit lies eight times as far above the 75 % quantile as that lies
-    above the median, but not below the measure's own least limit.  The row
-    without a language and source, ``whole``, holds those of the corpus.
+    The limit lies four times as far above the median as that lies above the
+    10 % quantile, but at least the measure's own distance above it.  The row
+    without a language and source, ``whole``, holds those of the corpus.  They
+    start from the 75 % quantile, as the corpus mixes groups of different kinds.
     """
     sketches = measured.filter("n_words > 0").groupBy("lang", "source").agg(
         F.count("*").alias("n"),
@@ -101,15 +105,16 @@ def fences(measured: DataFrame) -> DataFrame:
     )
     merged = sketches.agg(F.sum("n").alias("n"), *(F.kll_merge_agg_bigint(name).alias(name) for name in MEASURES))
 
-    def limits(sketched: DataFrame, *keys: str) -> DataFrame:
+    def limits(sketched: DataFrame, usual: float, *keys: str) -> DataFrame:
         columns = []
         for name, (_, least) in MEASURES.items():
-            middle, high = (F.kll_sketch_get_quantile_bigint(name, F.lit(q)) for q in (0.5, 0.75))
-            columns.append(F.greatest(high + 8 * (high - middle), F.lit(least)).alias(name))
+            low, middle = (F.kll_sketch_get_quantile_bigint(name, F.lit(q)) for q in (0.1, usual))
+            limit = middle + F.greatest(4 * (middle - low), F.lit(least))
+            columns.append((F.least(limit, F.lit(MOST_SYMBOLS)) if name == "symbols" else limit).alias(name))
         return sketched.select(*keys, *columns)
 
-    own = limits(sketches.filter(F.col("n") >= LEAST_GROUP), "lang", "source").withColumn("whole", F.lit(False))
-    whole = limits(merged.filter("n > 0")).select(
+    own = limits(sketches.filter(F.col("n") >= LEAST_GROUP), 0.5, "lang", "source").withColumn("whole", F.lit(False))
+    whole = limits(merged.filter("n > 0"), 0.75).select(
         F.lit(None).cast("string").alias("lang"), F.lit(None).cast("string").alias("source"), "*", F.lit(True).alias("whole")
     )
     return own.unionByName(whole)
