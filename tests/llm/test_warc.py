@@ -52,3 +52,29 @@ def test_member_start_inside_compressed_data():
     assert list(members(iter(data.split(start)[1:]), start)) == [record, b"WARC/1.0\r\n\r\nx"]
     with pytest.raises(ValueError):
         list(members(iter([stored[3:60]]), start))
+
+
+def test_archives_of_other_writers(spark, scratch_dir):
+    def page(i):
+        # Stored bytes that hold the start of a gzip member many times, so that ranges end inside records.
+        return b"".join(os.urandom(90) + MEMBER_START for _ in range(i % 5 * 9)) + MEMBER_START * 2
+
+    heads = b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: %d\r\nContent-Length: %d\r\n\r\n"
+    pages = {i: page(i) for i in range(60)}
+    packed = [
+        gzip.compress(heads % (i, len(body)) + body + b"\r\n\r\n", (0, 6, 9)[i % 3], mtime=i * 77_777) for i, body in pages.items()
+    ]
+    for name, data in {"good": b"".join(packed), "cut": b"".join(packed)[:-9], "junk": packed[1] + b"junk" + packed[2]}.items():
+        with open(f"{scratch_dir}/{name}.warc", "wb") as file:
+            file.write(data)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("700", "5000", before):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            rows = read_archives(spark, f"{scratch_dir}/good.warc").collect()
+            assert sorted((int(r.record_id), bytes(r.payload)) for r in rows) == sorted(pages.items())
+        for name in ("cut", "junk"):
+            with pytest.raises(Exception, match="cut off|belong to no record"):
+                read_archives(spark, f"{scratch_dir}/{name}.warc").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

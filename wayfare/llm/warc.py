@@ -5,7 +5,8 @@ any store that Spark reaches.  Writing: a gzip member of less than 16 MB ends
 in a zero byte, which is given as the line separator; longer members are
 followed by an empty member, which readers of gzip files skip.  Reading: the
 separator is the start of a gzip member, so every task scans its own range of
-bytes and owns the records that begin in it.
+bytes.  Those three bytes also occur by chance inside compressed data; a record
+that such an occurrence cuts at the end of a range is put together afterwards.
 """
 
 from __future__ import annotations
@@ -15,15 +16,16 @@ import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.llm.storage import scratch_path
 
-#: The ten header bytes of members without a name or time, as zlib writes them.
-MEMBER_START = b"\x1f\x8b\x08\x00\x00\x00\x00\x00\x00\x03"
+#: What every gzip member begins with, whoever wrote it.
+MEMBER_START = b"\x1f\x8b\x08"
 _NAMES = uuid.uuid5(uuid.NAMESPACE_URL, "warc-record")
 _RECORD = (
     "record_id string, record_type string, target_uri string, refers_to string, payload_digest string, "
@@ -101,12 +103,15 @@ def parse_record(data: bytes) -> dict:
     """The fields of a decoded record.
 
     A response's length and digest are taken from its payload; a revisit's are
-    those its headers state.
+    those its headers state.  Anything but line ends after the record is an error.
     """
     head, _, block = data.partition(b"\r\n\r\n")
     lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
     fields = {name.strip().lower(): value.strip() for name, _, value in lines}
-    block = block[: int(fields.get("content-length", len(block)))]
+    size = int(fields.get("content-length", len(block)))
+    if len(block) < size or block[size:].strip(b"\r\n"):
+        raise ValueError("a gzip member does not hold exactly one whole record")
+    block = block[:size]
     payload, digest, size = block, None, None
     if fields.get("content-type", "").startswith("application/http"):
         http, _, payload = block.partition(b"\r\n\r\n")
@@ -127,52 +132,102 @@ def parse_record(data: bytes) -> dict:
     }
 
 
+def decoded(member: bytes) -> bytes | None:
+    """The content of a gzip member, or None if it goes on after the given bytes."""
+    unpacker = zlib.decompressobj(31)
+    try:
+        data = unpacker.decompress(member)
+    except zlib.error as error:
+        raise ValueError("the archive has bytes that belong to no record") from error
+    if unpacker.unused_data.strip(b"\0"):
+        raise ValueError("the archive has bytes that belong to no record")
+    return data if unpacker.eof else None
+
+
 def members(candidates: Iterator[bytes], start: bytes) -> Iterator[bytes]:
-    """Decode the WARC records among ``candidates``, the bytes between occurrences of ``start``.
+    """Decode the WARC records among ``candidates``, the bytes after each occurrence of ``start``.
 
-    ``start`` can also occur inside a member's compressed data.  Such a member
-    comes in several candidates, which are put together until it decodes;
-    candidates that begin no member are passed over.
+    The first candidate begins a member.  ``start`` can also occur inside a
+    member's compressed data; such a member comes in several candidates, which
+    are put together until it decodes.
     """
     held: list[bytes] = []  # of a member that has not ended
     for candidate in candidates:
         held.append(start + candidate)
-        while held:
-            unpacker = zlib.decompressobj(31)
-            try:
-                data = unpacker.decompress(b"".join(held))
-            except zlib.error:
-                held.pop(0)
-                continue
-            if not unpacker.eof:
-                if data[:5] != b"WARC/"[: len(data[:5])]:
-                    held.pop(0)
-                    continue
-                break
+        data = decoded(b"".join(held))
+        if data is not None:
             held = []
             if data.startswith(b"WARC/"):
                 yield data
-    if held and zlib.decompressobj(31).decompress(held[0])[:5] == b"WARC/":
-        raise ValueError("a record is cut off; if its data hold the member start, read with a longer one")
+    if held:
+        raise ValueError("a record is cut off")
+
+
+def begins_record(member: bytes) -> bool:
+    try:
+        data = zlib.decompressobj(31).decompress(member, 5)
+    except zlib.error:
+        return False
+    return data == b"WARC/"[: len(data)]
+
+
+def range_parts(candidates: Iterator[bytes], start: bytes, begin: int) -> Iterator[tuple[bool, bytes]]:
+    """The whole records of a range of bytes (True), and the candidates at its ends that need its neighbours (False).
+
+    ``begin`` is the range's place in its file.  Up to its first whole record,
+    candidates may continue a record of the range before.
+    """
+    aligned = begin == 0
+    if aligned and next(candidates, b""):
+        raise ValueError("the archive does not begin with a gzip member")
+    held: list[bytes] = []
+    firsts: list[int] = []  # places in ``held`` where a record may begin
+    for candidate in candidates:
+        held.append(start + candidate)
+        if aligned:
+            data = decoded(b"".join(held))
+            if data is not None:
+                held = []
+                if data.startswith(b"WARC/"):
+                    yield True, data
+            continue
+        if begins_record(held[-1]):
+            firsts.append(len(held) - 1)
+        for first in list(firsts):
+            try:
+                data = decoded(b"".join(held[first:]))
+            except ValueError:
+                firsts.remove(first)
+                continue
+            if data and data.startswith(b"WARC/"):
+                yield from ((False, piece[len(start) :]) for piece in held[:first])
+                yield True, data
+                aligned, held = True, []
+                break
+    yield from ((False, piece[len(start) :]) for piece in held)
 
 
 def read_archives(spark: SparkSession, path: str, start: bytes = MEMBER_START, payload: bool = True) -> DataFrame:
     """One row per record of the archives at ``path``, split by byte ranges.
 
-    ``start`` is what every member of the archives begins with: archives of
-    other writers may need a shorter one, such as ``b"\\x1f\\x8b\\x08"``.
-    Files named ``.gz`` are decompressed by Spark itself, so give such archives
+    ``start`` is what every member of the archives begins with.  Bytes that
+    belong to no gzip member, and records that are cut off, are errors.  Files
+    named ``.gz`` are decompressed by Spark itself, so give such archives
     another name.  With ``payload`` false the payload column stays null.
     """
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, Iterator[tuple[bool, bytes]]]]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for (file, begin), found in groupby(rows, lambda row: row[:2]):
+            yield file, begin, range_parts((row[2] for row in found), start, begin)
+
+    def records(found: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema(
             [(name, {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}[kind]) for name, kind in
              (field.split() for field in _RECORD.split(", "))]
         )
-        lines = (line for batch in batches for line in batch.column(0).to_pylist() if line)
         rows, size = [], 0
-        for data in members(lines, start):
+        for data in found:
             rows.append(parse_record(data) | ({} if payload else {"payload": None}))
             size += len(data)
             if size > 16_000_000 or len(rows) >= 10_000:
@@ -180,9 +235,29 @@ def read_archives(spark: SparkSession, path: str, start: bytes = MEMBER_START, p
                 rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return records(data for *_, parts in ranges(batches) for complete, data in parts if complete)
+
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, begin, parts in ranges(batches):
+            pieces = (piece for complete, piece in parts if not complete)
+            for place, piece in enumerate(pieces):
+                yield pa.RecordBatch.from_pydict({"file": [file], "begin": [begin], "place": [place], "value": [piece]})
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch.column("file").to_pylist(), batch.column("value").to_pylist()))
+        files = groupby(rows, lambda row: row[0])
+        return records(data for _, found in files for data in members((row[1] for row in found), start))
+
     lines = spark.read.option("encoding", "ISO-8859-1").option("lineSep", start.decode("latin-1")).text(path)
-    value: Column = F.col("value").cast("binary")
-    return lines.select(value.alias("value")).mapInArrow(parse, _RECORD)
+    placed = lines.select(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("begin"),
+        F.col("value").cast("binary").alias("value"),
+    )
+    cut = placed.mapInArrow(ends, "file long, begin long, place long, value binary")
+    in_order = cut.repartition("file").sortWithinPartitions("file", "begin", "place")
+    return placed.mapInArrow(whole, _RECORD).unionByName(in_order.mapInArrow(joined, _RECORD))
 
 
 def archive_pages(pages: DataFrame, path: str | None = None) -> DataFrame:
