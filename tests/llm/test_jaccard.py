@@ -92,3 +92,16 @@ def test_shingles_ignore_gaps_and_ascii_case():
     assert len(shingle_set(b"a b c", 4)) == 1
     assert not np.array_equal(shingle_set(b"ab c", 4), shingle_set(b"a bc", 4))
     assert len(shingle_set(b"x" * 200_000, 4)) == 1
+
+
+def test_only_similar_sets_share_sketch_blocks():
+    draw = np.random.default_rng(4)
+    bounds = size_bands(80)
+    for size in (100, 150, 300, 900):
+        sets = [np.unique(draw.integers(0, 2**64, size, np.uint64)) for _ in range(40)]
+        keys = np.concatenate([np.unique(sketch_keys(found, 80, bounds)) for found in sets])
+        assert len(np.unique(keys)) == len(keys)
+        for found in sets:
+            changed = size // 9  # (size - changed) / (size + changed) is 80 % or more
+            other = np.unique(np.concatenate((found[changed:], draw.integers(0, 2**64, changed, np.uint64))))
+            assert len(np.intersect1d(sketch_keys(found, 80, bounds), sketch_keys(other, 80, bounds)))

@@ -50,7 +50,9 @@ def sketch_keys(shingles: np.ndarray, percent: int, bounds: np.ndarray) -> np.nd
 
     With B = D + r blocks, a linked pair has r equal blocks or more.  Blocks
     with fewer than two shingles say little and are left out, unless there are
-    r of them: then those r equal blocks might all be such.
+    r of them: then those r equal blocks might all be such.  In that case only
+    empty blocks, which unrelated sets share, are left out, again unless there
+    are r of them.
     """
     band = int(np.searchsorted(bounds, len(shingles), "right")) - 1
     keys = []
@@ -63,11 +65,11 @@ def sketch_keys(shingles: np.ndarray, percent: int, bounds: np.ndarray) -> np.nd
         counts = np.diff(np.append(starts, len(block)))
         hashes = np.bitwise_xor.reduceat(mixed(shingles), starts)
         numbers = block[starts]
-        if int(blocks) - np.count_nonzero(counts > 1) >= spare:
+        if int(blocks) - len(numbers) >= spare:
             empty = np.setdiff1d(np.arange(blocks, dtype=np.uint64), numbers)
             numbers = np.concatenate((numbers, empty))
             hashes = np.concatenate((hashes, np.zeros(len(empty), np.uint64)))
-        else:
+        elif int(blocks) - np.count_nonzero(counts > 1) < spare:
             numbers, hashes = numbers[counts > 1], hashes[counts > 1]
         keys.append(mixed(hashes ^ mixed(numbers + np.uint64(low << 40))))
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
