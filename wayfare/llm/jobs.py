@@ -10,6 +10,7 @@ from wayfare.llm.extract import extract_text
 from wayfare.llm.grammar import token_file_index
 from wayfare.llm.jaccard import similar_documents
 from wayfare.llm.language import fit_languages, identify_languages
+from wayfare.llm.lines import drop_repeated_lines
 from wayfare.llm.packing import pack_documents
 from wayfare.llm.pieces import encode_pieces
 from wayfare.llm.quality import judge_quality
@@ -69,3 +70,9 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_text(_table(spark, source_dir, "pages"))
+
+
+def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What remains of every document without the lines that five or more documents share."""
+    kept = drop_repeated_lines(_table(spark, source_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
