@@ -2,8 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from tests.compare import assert_same
-from wayfare.operators.sessions import user_sessions
+from wayfare.operators.sessions import runs_by_slice, user_sessions
 from wayfare.plans import feature_jobs
 
 
@@ -18,8 +20,22 @@ def test_sessions_equal_a_plain_walk(spark):
         last[2], last[3], last[4] = time, last[3] + 1, last[4] + (kind is not None and 5 <= kind <= 9)
         last[5] = kind if last[5] is None else max(last[5], kind or 0)
     frame = spark.createDataFrame([(u, k, t) for (u, t), k in rows.items()], "userid long, actionType int, actionTime long")
-    found = user_sessions(frame.repartition(4), gap=300).collect()
-    assert sorted(map(tuple, found), key=lambda r: r[:2]) == list(map(tuple, expected))
+    for slice_seconds in (86_400, 1000, 100):
+        found = user_sessions(frame.repartition(4), 300, slice_seconds).collect()
+        assert sorted(map(tuple, found), key=lambda r: r[:2]) == list(map(tuple, expected))
+
+
+def test_one_busy_account_is_spread_over_tasks(spark):
+    """Forty days without a pause are one session, whose actions are read in several tasks."""
+    actions = spark.range(0, 40 * 86_400, 60).selectExpr("7L AS userid", "1 AS actionType", "id AS actionTime")
+    assert [tuple(r) for r in user_sessions(actions).collect()] == [(7, 0, 40 * 86_400 - 60, 57_600, 0, 1)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        runs = runs_by_slice(actions, 1800, 86_400).groupBy(F.spark_partition_id()).agg(F.sum("actions").alias("n"))
+        tasks = [row.n for row in runs.collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) > 4 and max(tasks) < 57_600 / 2
 
 
 def test_sessions_match_sql(spark, sf_small):

@@ -26,6 +26,7 @@ from wayfare.operators.aggregates import (
     wide_action_stats,
 )
 from wayfare.operators.encode import encode_profiles
+from wayfare.operators.history import history_before_orders
 
 # act59 marks users whose highest action type is at least this (no upper bound).
 HIGH_ACTION_TYPE = 5
@@ -67,13 +68,15 @@ def _labelled_base(t: SplitTables, codes: DataFrame) -> DataFrame:
 
 def _assemble(base: DataFrame, orders: DataFrame, actions: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     joined = base.join(orders, "userid", "left").join(actions, "userid", "left")
+    head = ["response", "userid"] if "response" in base.columns else ["userid"]
+    return joined.select(*head, *_derived(extra))
+
+
+def _derived(extra: Sequence[str] = ()) -> list[Column]:
+    """The feature columns from ``province`` on, from encoded profiles joined to order and action statistics."""
     ordnum = _zero("ordnum")
     maxact = _zero("maxact", "int")
-    cols: list[Column] = []
-    if "response" in base.columns:
-        cols.append(F.col("response"))
-    cols += [
-        F.col("userid"),
+    cols = [
         F.col("province"),
         F.col("age"),
         (_zero("n_type1") > 0).alias("bought1"),
@@ -95,7 +98,7 @@ def _assemble(base: DataFrame, orders: DataFrame, actions: DataFrame, extra: Seq
         F.try_divide(ordnum, _zero("numact59")).cast("double").alias("ordrate59"),
         F.try_divide(ordnum, _zero("numactall")).cast("double").alias("ordrateall"),
     ]
-    return joined.select(*cols)
+    return cols
 
 
 def user_features(t: SplitTables, codes: DataFrame) -> DataFrame:
@@ -121,6 +124,24 @@ def user_features_as_of(t: SplitTables, codes: DataFrame, cutoff: int) -> DataFr
     return user_features(t.before(cutoff), codes)
 
 
+def order_training_set(t: SplitTables, codes: DataFrame, bought: DataFrame) -> DataFrame:
+    """Every past order as a training example for the type of a user's next order.
+
+    ``response`` is the order's type.  The features are those of
+    :func:`user_features_as_of` at the order's time: nothing of the same second
+    or later counts.  Orders without a type or time, or of users without a
+    profile, are no examples; those without a type still count as history.
+    ``bought`` are the orders' totals by user and second, from ``order_seconds``.
+    """
+    history = history_before_orders(t.actions, bought)
+    examples = t.orders.where(F.col("orderType").isNotNull() & F.col("orderTime").isNotNull()).select(
+        F.col("orderType").alias("response"), "orderid", "userid", "orderTime"
+    )
+    profiles = encode_profiles(t.profiles, codes).drop("gender")
+    known = examples.join(history.withColumnRenamed("time", "orderTime"), ["userid", "orderTime"])
+    return known.join(profiles, "userid").select("response", "orderid", "userid", "orderTime", *_derived())
+
+
 def custom_sql_features(
     spark: SparkSession, users: DataFrame, queries: Sequence[str]
 ) -> DataFrame:

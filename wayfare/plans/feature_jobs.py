@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.functions.text import keyword_list, tag_list
 from wayfare.functions.time import DEFAULT_ZONE, format_epoch
-from wayfare.operators import aggregates, detail, encode, features, quality, sessions
+from wayfare.operators import aggregates, detail, encode, features, history, quality, sessions
 from wayfare.plans.load import cleaned, split_tables, training_codes
 from wayfare.sources.schemas import FEATURE_COLUMNS
 from wayfare.plans.warehouse import warehouse_for
@@ -139,6 +139,14 @@ def user_features_as_of(spark: SparkSession, source_dir: str, cutoff: int = DEFA
     )
 
 
+def order_training_set(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Past orders with their user's features just before each; stored as ``order_training_set``."""
+    wh, tables = warehouse_for(spark, source_dir), split_tables(spark, source_dir)
+    bought = wh.replace(history.order_seconds(tables.orders, tables.comments), "train", "order_seconds")
+    examples = features.order_training_set(tables, training_codes(spark, source_dir), bought)
+    return wh.replace(examples, "train", "order_training_set")
+
+
 # Ad-hoc per-user features written as SQL over the registered detail views.
 DEFAULT_CUSTOM_QUERIES = (
     "SELECT userid, COUNT(*) AS numact1 FROM action_detail WHERE actionType = 1 GROUP BY userid",
@@ -307,6 +315,33 @@ USER_FEATURES_AS_OF_SQL = _sql(
     )
 )
 
+# Joins each order to all earlier actions and orders of its user.
+ORDER_TRAINING_SET_SQL = _sql(f"""
+, hist AS (SELECT o.*, c.rating, c.orderid IS NOT NULL AS has_comment
+           FROM clean_orders o LEFT JOIN clean_comments c ON o.orderid = c.orderid)
+, past_orders AS (
+  SELECT x.orderid, count(h.orderid) AS ordnum, count(CASE WHEN h.orderType = 1 THEN 1 END) AS n1,
+         count(CASE WHEN h.orderType = 0 AND h.has_comment THEN 1 END) AS n0,
+         count(CASE WHEN h.has_comment THEN 1 END) AS cmtnum, avg(h.rating) AS avgrt
+  FROM clean_orders x LEFT JOIN hist h ON h.userid = x.userid AND h.orderTime < x.orderTime GROUP BY x.orderid)
+, past_actions AS (
+  SELECT x.orderid, coalesce(max(a.actionType), 0) AS maxact, count(a.userid) AS n,
+         count(CASE WHEN a.actionType BETWEEN 2 AND 4 THEN 1 END) AS n24,
+         count(CASE WHEN a.actionType BETWEEN 5 AND 9 THEN 1 END) AS n59
+  FROM clean_orders x LEFT JOIN clean_actions a ON a.userid = x.userid AND a.actionTime < x.orderTime
+  GROUP BY x.orderid)
+SELECT x.orderType AS response, x.orderid, x.userid, x.orderTime,
+       CAST(coalesce(k.code, -1) AS INTEGER) AS province, {_AGE_SQL} AS age,
+       n1 > 0 AS bought1, n0 > 0 AS bought0, ordnum, coalesce(avgrt, 0.0) AS avgrt, cmtnum,
+       maxact, n AS numactall, n24 AS numact24, n59 AS numact59, maxact >= 5 AS act59,
+       ordnum / nullif(n24, 0) AS ordrate24, ordnum / nullif(n59, 0) AS ordrate59, ordnum / nullif(n, 0) AS ordrateall
+FROM clean_orders x
+JOIN clean_profiles p ON p.userid = x.userid
+LEFT JOIN codes k ON k.province = p.province
+JOIN past_orders USING (orderid) JOIN past_actions USING (orderid)
+WHERE x.orderTime IS NOT NULL AND x.orderType IS NOT NULL
+""")
+
 BUILD_USER_BASE_SQL = _sql("""
 SELECT CAST(l.orderType AS INTEGER) AS response, p.userid, p.gender, p.province, p.age,
        (SELECT max(a.actionTime) FROM clean_actions a WHERE a.userid = p.userid) AS lstacttime
