@@ -17,7 +17,7 @@ from tests.compare import RAW_TABLES
 from wayfare.operators.aggregates import action_stats
 from wayfare.plans import feature_jobs, stream_jobs
 from wayfare.plans.load import cleaned, ingested
-from wayfare.sources.schemas import ACTIONS
+from wayfare.sources.schemas import ACTIONS, COMMENTS, ORDERS
 
 STREAMED = ("user_actions", "order_history", "user_comments")
 CHUNKS = 4
@@ -57,10 +57,11 @@ def streamed(spark, odd_dir, tmp_path_factory):
     results = {}
     for upto in (2, CHUNKS):  # a stop after two files, then a restart
         _copy_tables(odd_dir, folder, upto)
-        results["ingest"] = stream_jobs.stream_ingest_actions(spark, folder, buckets=4, max_files_per_trigger=1)
-        results["stats"] = stream_jobs.stream_user_action_stats(spark, folder, buckets=4, max_files_per_trigger=1)
-        results["daily"] = stream_jobs.stream_daily_action_counts(spark, folder, buckets=4, max_files_per_trigger=1)
-        results["features"] = stream_jobs.stream_feature_upsert(spark, folder, buckets=4, max_files_per_trigger=1)
+        results["ingest"] = stream_jobs.stream_ingest_actions(spark, folder, buckets=1, max_files_per_trigger=1)
+        results["stats"] = stream_jobs.stream_user_action_stats(spark, folder, buckets=1, max_files_per_trigger=1)
+        results["daily"] = stream_jobs.stream_daily_action_counts(spark, folder, buckets=1, max_files_per_trigger=1)
+        results["features"] = stream_jobs.stream_feature_upsert(spark, folder, buckets=1, max_files_per_trigger=1)
+        results["orders"] = stream_jobs.stream_order_stats(spark, folder, max_files_per_trigger=1)
     return folder, results
 
 
@@ -74,7 +75,7 @@ def test_stream_quarantine_equals_batch(spark, streamed):
 
     folder, _ = streamed
     root = stream_jobs._stream_root(spark, folder, "ingest_actions")
-    stream_q = StreamedTable.at(spark, root, ACTIONS, 4).quarantine.rows()
+    stream_q = StreamedTable.at(spark, root, ACTIONS, 1).quarantine.rows()
     batch_q = ingested(spark, folder, ACTIONS).quarantine
     cols = ACTIONS.columns
     def key(df):
@@ -109,6 +110,7 @@ def test_stream_features_equal_batch(spark, streamed):
         ("stats", stream_jobs.STREAM_USER_ACTION_STATS_SQL),
         ("daily", stream_jobs.STREAM_DAILY_ACTION_COUNTS_SQL),
         ("features", stream_jobs.STREAM_FEATURE_UPSERT_SQL),
+        ("orders", stream_jobs.STREAM_ORDER_STATS_SQL),
     ],
 )
 def test_stream_results_match_sql(spark, odd_dir, streamed, name, sql):
@@ -116,3 +118,39 @@ def test_stream_results_match_sql(spark, odd_dir, streamed, name, sql):
 
     _, results = streamed
     assert_same(results[name], odd_dir, sql)
+
+
+def test_one_day_leaves_the_files_of_others_alone(spark, scratch_dir):
+    day = 86_400
+    statistics = stream_jobs.ActionStatistics(spark, scratch_dir, buckets=2, width=day)
+    tables = (statistics.actions.seen, statistics.actions.clean, statistics.parts)
+    schema = ACTIONS.schema
+
+    def add(rows):
+        statistics.merge(spark.createDataFrame(rows, schema))
+        return [dict(table.versions.current()["folders"]) for table in tables]
+
+    before = add([(user, 5, d * day + user) for user in range(20) for d in range(17_000, 17_006)])
+    after = add([(user, 3, 17_002 * day + 100 + user) for user in range(20)] + [(1, 9, 17_002 * day + 1)])
+    for old, new in zip(before, after):
+        changed = {int(part) // 2 for part in old.keys() | new.keys() if old.get(part) != new.get(part)}
+        assert len(old) == 12 and changed == {17_002 % 4096}
+    totals = {r.userid: (r.numactall, r.maxact) for r in statistics.totals().collect()}
+    assert totals == {user: (6 if user == 1 else 7, 5) for user in range(20)}  # a clash took an action back
+
+
+def test_orders_and_reviews_in_any_order(spark, scratch_dir):
+    """Reviews before and after their orders, clashes of either, and a user who loses the only order."""
+    orders = [(1, 10, 5, 1, "a", None, None), (1, 11, 6, 0, None, None, None), (2, 12, 7, 0, None, None, None)]
+    clash = (3, 12, 7, 0, None, None, None)
+    reviews = [(9, 10, 4.0, None, None), (1, 11, None, None, None), (1, 70_000, 1.0, None, None)]
+    late = [(1, 70_000, 2.0, None, None), (1, 10, 4.5, None, None)]
+    batches = [(orders, []), ([], reviews), ([clash], []), ([(4, 70_000, 9, 1, None, None, None)], late[:1])]
+    for number, steps in enumerate((batches, batches[::-1], [([r for o, _ in batches for r in o], reviews + late[:1])])):
+        statistics = stream_jobs.OrderStatistics(spark, f"{scratch_dir}/{number}", 1)
+        for some_orders, some_reviews in steps:
+            statistics.merge(spark.createDataFrame(some_orders, ORDERS.schema), spark.createDataFrame(some_reviews, COMMENTS.schema))
+        found = sorted(tuple(r) for r in statistics.totals().collect())
+        assert found == [(1, 2, 1, 1, 2, 4.0), (4, 1, 1, 0, 0, None)]
+    statistics.merge(spark.createDataFrame([], ORDERS.schema), spark.createDataFrame(late[1:], COMMENTS.schema))
+    assert sorted(tuple(r) for r in statistics.totals().collect())[0] == (1, 2, 1, 1, 1, None)

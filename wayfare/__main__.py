@@ -31,7 +31,7 @@ JOBS = {
                       "score_test_users", "feature_auc", "approx_feature_auc"]),
         (pipeline, ["end_to_end_run"]),
         (stream_jobs, ["stream_ingest_actions", "stream_user_action_stats", "stream_daily_action_counts",
-                       "stream_feature_upsert"]),
+                       "stream_feature_upsert", "stream_order_stats"]),
     )
     for name in names
 }

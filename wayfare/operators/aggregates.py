@@ -27,9 +27,13 @@ def _band(lo: int, hi: int) -> Column:
     return F.col("actionType").between(lo, hi)
 
 
-def action_stats(actions: DataFrame) -> DataFrame:
-    """``userid, lstacttime, maxact, numactall, numact24, numact59`` per acting user."""
-    return actions.groupBy("userid").agg(
+def action_stats(actions: DataFrame, *within: str) -> DataFrame:
+    """``userid, lstacttime, maxact, numactall, numact24, numact59`` per acting user.
+
+    With columns ``within``, a user has such a row for each of their values;
+    :func:`merged_action_stats` adds these up.
+    """
+    return actions.groupBy(*within, "userid").agg(
         F.max("actionTime").alias("lstacttime"),
         F.max("actionType").alias("maxact"),
         F.count(F.lit(1)).alias("numactall"),
@@ -38,6 +42,23 @@ def action_stats(actions: DataFrame) -> DataFrame:
     )
 
 
+def merged_action_stats(partial: DataFrame) -> DataFrame:
+    """One row per user from several of :func:`action_stats`."""
+    counts = ("numactall", "numact24", "numact59")
+    return partial.groupBy("userid").agg(
+        F.max("lstacttime").alias("lstacttime"), F.max("maxact").alias("maxact"), *[F.sum(c).alias(c) for c in counts]
+    )
+
+
+def _order_counts() -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("ordnum"),
+        F.count_if(F.col("orderType") == 1).alias("n_type1"),
+        F.count_if((F.col("orderType") == 0) & F.col("has_comment")).alias("n_type0_reviewed"),
+        F.count_if(F.col("has_comment")).alias("cmtnum"),
+    ]
+
+
 def order_stats(orders: DataFrame, comments: DataFrame) -> DataFrame:
     """``userid, ordnum, n_type1, n_type0_reviewed, cmtnum, avgrt`` per ordering user.
 
@@ -47,13 +68,23 @@ def order_stats(orders: DataFrame, comments: DataFrame) -> DataFrame:
         orders.select("userid", "orderid", "orderType"),
         comments.select("orderid", "rating", "tags", "commentsKeyWords"),
     )
-    return joined.groupBy("userid").agg(
-        F.count(F.lit(1)).alias("ordnum"),
-        F.count_if(F.col("orderType") == 1).alias("n_type1"),
-        F.count_if((F.col("orderType") == 0) & F.col("has_comment")).alias("n_type0_reviewed"),
-        F.count_if(F.col("has_comment")).alias("cmtnum"),
-        F.avg("rating").alias("avgrt"),
-    )
+    return joined.groupBy("userid").agg(*_order_counts(), F.avg("rating").alias("avgrt"))
+
+
+def partial_order_stats(reviewed: DataFrame, *within: str) -> DataFrame:
+    """Per user and value of ``within``: the counts of :func:`order_stats`, and number and sum of ratings.
+
+    ``reviewed`` are orders joined to their reviews.
+    """
+    ratings = [F.count("rating").alias("ratings"), F.sum("rating").alias("rating_sum")]
+    return reviewed.groupBy(*within, "userid").agg(*_order_counts(), *ratings)
+
+
+def merged_order_stats(partial: DataFrame) -> DataFrame:
+    """The rows of :func:`order_stats` from several of :func:`partial_order_stats`."""
+    counts = ("ordnum", "n_type1", "n_type0_reviewed", "cmtnum")
+    mean = F.when(F.sum("ratings") > 0, F.sum("rating_sum") / F.sum("ratings"))
+    return partial.groupBy("userid").agg(*[F.sum(c).alias(c) for c in counts], mean.alias("avgrt"))
 
 
 def action_type_counts(actions: DataFrame) -> DataFrame:

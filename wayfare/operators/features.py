@@ -34,12 +34,12 @@ HIGH_ACTION_TYPE = 5
 
 @dataclass(frozen=True)
 class SplitTables:
-    """Cleaned tables of one split; ``labels`` is None for the scoring split."""
+    """Cleaned tables of one split; ``labels`` is None for the scoring split, others where they are not needed."""
 
     profiles: DataFrame
-    actions: DataFrame
-    orders: DataFrame
-    comments: DataFrame
+    actions: DataFrame | None
+    orders: DataFrame | None
+    comments: DataFrame | None
     labels: DataFrame | None = None
 
     def before(self, cutoff: int) -> "SplitTables":
@@ -103,9 +103,12 @@ def _derived(extra: Sequence[str] = ()) -> list[Column]:
 
 def user_features(t: SplitTables, codes: DataFrame) -> DataFrame:
     """One row per cleaned profile with the 17 feature columns (16 without labels)."""
-    orders = order_stats(t.orders, t.comments)
-    actions = action_stats(t.actions).drop("lstacttime")
-    return _assemble(_labelled_base(t, codes), orders, actions)
+    return features_from_stats(t, codes, order_stats(t.orders, t.comments), action_stats(t.actions))
+
+
+def features_from_stats(t: SplitTables, codes: DataFrame, orders: DataFrame, actions: DataFrame) -> DataFrame:
+    """:func:`user_features` from profiles, labels and ready ``order_stats`` and ``action_stats``."""
+    return _assemble(_labelled_base(t, codes), orders, actions.drop("lstacttime"))
 
 
 def user_features_wide(t: SplitTables, codes: DataFrame) -> DataFrame:

@@ -15,13 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfare.operators.aggregates import BROWSE_BAND, ORDER_BAND
+from wayfare.operators.aggregates import BROWSE_BAND, ORDER_BAND, partial_order_stats
 from wayfare.operators.detail import orders_with_reviews
 
 DAY = 86_400
 
 ACTION_SUMS = ("numactall", "numact24", "numact59")
-ORDER_SUMS = ("ordnum", "n_type1", "n_type0_reviewed", "cmtnum", "_ratings", "_rating_sum")
+ORDER_COUNTS = ("ordnum", "n_type1", "n_type0_reviewed", "cmtnum")
+ORDER_SUMS = ORDER_COUNTS + ("ratings", "rating_sum")
 
 
 def _action_marks(actions: DataFrame) -> DataFrame:
@@ -40,14 +41,7 @@ def order_seconds(orders: DataFrame, comments: DataFrame) -> DataFrame:
     """The totals of every user and second with an order; orders of unknown time are left out."""
     timed = orders.where(F.col("orderTime").isNotNull()).select("userid", "orderid", "orderTime", "orderType")
     joined = orders_with_reviews(timed, comments.select("orderid", "rating", "tags", "commentsKeyWords"))
-    return joined.groupBy("userid", F.col("orderTime").alias("time")).agg(
-        F.count(F.lit(1)).alias("ordnum"),
-        F.count_if(F.col("orderType") == 1).alias("n_type1"),
-        F.count_if((F.col("orderType") == 0) & F.col("has_comment")).alias("n_type0_reviewed"),
-        F.count_if("has_comment").alias("cmtnum"),
-        F.count("rating").alias("_ratings"),
-        F.sum("rating").alias("_rating_sum"),
-    )
+    return partial_order_stats(joined.withColumnRenamed("orderTime", "time"), "time")
 
 
 def _zero(name: str) -> Column:
@@ -94,6 +88,6 @@ def history_before_orders(actions: DataFrame, bought: DataFrame) -> DataFrame:
         "userid",
         "time",
         F.greatest("maxact", "_maxact").alias("maxact"),
-        *[total[c].alias(c) for c in sums if not c.startswith("_")],
-        F.when(total["_ratings"] > 0, total["_rating_sum"] / total["_ratings"]).alias("avgrt"),
+        *[total[c].alias(c) for c in ACTION_SUMS + ORDER_COUNTS],
+        F.when(total["ratings"] > 0, total["rating_sum"] / total["ratings"]).alias("avgrt"),
     )

@@ -12,14 +12,22 @@ uses a processing-time trigger instead and the same batch logic.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayfare.functions.time import DEFAULT_ZONE, local_date
-from wayfare.operators.aggregates import ORDER_BAND, action_stats
-from wayfare.operators.features import SplitTables, user_features
+from wayfare.operators.aggregates import (
+    ORDER_BAND,
+    action_stats,
+    merged_action_stats,
+    merged_order_stats,
+    partial_order_stats,
+)
+from wayfare.operators.detail import orders_with_reviews
+from wayfare.operators.features import SplitTables, features_from_stats
 from wayfare.plans.load import cleaned, training_codes
 from wayfare.plans.warehouse import warehouse_for
 from wayfare.sources.raw import check_schema, table_path
@@ -90,6 +98,78 @@ ACTION_STATS_SCHEMA = T.StructType(
 )
 
 
+ORDER_STATS_SCHEMA = T.StructType(
+    [
+        T.StructField("userid", T.LongType()),
+        T.StructField("ordnum", T.LongType()),
+        T.StructField("n_type1", T.LongType()),
+        T.StructField("n_type0_reviewed", T.LongType()),
+        T.StructField("cmtnum", T.LongType()),
+        T.StructField("avgrt", T.DoubleType()),
+    ]
+)
+
+ORDER_PARTS_SCHEMA = T.StructType(
+    [*ORDER_STATS_SCHEMA.fields[:-1], T.StructField("ratings", T.LongType()), T.StructField("rating_sum", T.DoubleType())]
+)
+
+# Buckets of tables with one row per user.
+USER_BUCKETS = 16
+
+
+class ActionStatistics:
+    """Validated actions and, for each of their buckets, statistics per user.
+
+    A batch recomputes those of the buckets it touches.  A user's totals are
+    the sum over all buckets.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int, width: int | None = None):
+        self.actions = StreamedTable.at(spark, root, ACTIONS, buckets, width)
+        self.parts = BucketedTable(spark, f"{root}/action_stats_parts", ACTION_STATS_SCHEMA, self.actions.clean.buckets)
+
+    def merge(self, batch: DataFrame) -> DataFrame:
+        """Take in a batch; returns the users whose statistics it may change."""
+        touched = self.actions.merge(batch)
+        self.parts.replace_buckets(action_stats(self.actions.clean.read(touched), BUCKET), touched)
+        return batch.where(F.col("userid").isNotNull()).select("userid").distinct()
+
+    def totals(self, users: DataFrame | None = None) -> DataFrame:
+        """The rows of ``action_stats``, of the given users or of all."""
+        parts = self.parts.rows()
+        return merged_action_stats(parts if users is None else parts.join(users, "userid", "left_semi"))
+
+
+class OrderStatistics:
+    """Validated orders and reviews and, for each range of orderid, statistics per user.
+
+    An order and its review share a bucket, whichever comes first.  A batch
+    recomputes the statistics of the buckets it touches from their valid rows,
+    so an order or review that clashes later is taken back.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int):
+        self.orders = StreamedTable.at(spark, root, ORDERS, buckets)
+        self.comments = StreamedTable.at(spark, root, COMMENTS, buckets)
+        self.parts = BucketedTable(spark, f"{root}/order_stats_parts", ORDER_PARTS_SCHEMA, self.orders.clean.buckets)
+
+    def merge(self, orders: DataFrame, comments: DataFrame) -> DataFrame:
+        """Take in a batch of both; returns the users whose statistics it may change."""
+        touched = sorted({*self.orders.merge(orders), *self.comments.merge(comments)})
+        reviews = self.comments.clean.read(touched).drop(BUCKET)
+        reviewed = orders_with_reviews(self.orders.clean.read(touched), reviews)
+        self.parts.replace_buckets(partial_order_stats(reviewed, BUCKET), touched)
+        ids = orders.select("orderid").union(comments.select("orderid")).distinct()
+        # Everyone who ever sent one of these orders: a clash takes it from its earlier user.
+        senders = self.orders.seen.read(touched).join(ids, "orderid", "left_semi")
+        return senders.where(F.col("userid").isNotNull()).select("userid").distinct()
+
+    def totals(self, users: DataFrame | None = None) -> DataFrame:
+        """The rows of ``order_stats``, of the given users or of all."""
+        parts = self.parts.rows()
+        return merged_order_stats(parts if users is None else parts.join(users, "userid", "left_semi"))
+
+
 def stream_user_action_stats(
     spark: SparkSession,
     source_dir: str,
@@ -98,21 +178,57 @@ def stream_user_action_stats(
 ) -> DataFrame:
     """Per-user action statistics kept current as validated actions stream in.
 
-    Actions are bucketed by userid, so a touched bucket's statistics are
-    recomputed from that bucket's clean rows alone; a later key clash that
-    removes an earlier action corrects its user's statistics.
+    A later key clash that removes an earlier action corrects its user's row.
     """
     root = _stream_root(spark, source_dir, "user_action_stats")
-    actions = StreamedTable.at(spark, root, ACTIONS, buckets)
-    stats = BucketedTable(spark, f"{root}/action_stats", ACTION_STATS_SCHEMA, buckets)
+    actions = ActionStatistics(spark, root, buckets)
+    table = BucketedTable(spark, f"{root}/action_stats", ACTION_STATS_SCHEMA, USER_BUCKETS)
 
     def on_batch(batch: DataFrame, _epoch: int) -> None:
-        touched = actions.merge(batch)
-        fresh = action_stats(actions.clean.read(touched).drop(BUCKET))
-        stats.replace_buckets(fresh.withColumn(BUCKET, bucket_of("userid", buckets)), touched)
+        users = actions.merge(batch)
+        table.upsert(actions.totals(users), users)
 
     _run(read_stream(spark, source_dir, ACTIONS, max_files_per_trigger), on_batch, f"{root}/_checkpoint")
-    return stats.rows()
+    return table.rows()
+
+
+def _tagged_streams(
+    spark: SparkSession, source_dir: str, specs: tuple[TableSpec, ...], max_files_per_trigger: int | None
+) -> DataFrame:
+    """Several tables as one stream, so that a batch is a consistent cut of all; ``_table`` names a row's table."""
+    streams = [
+        read_stream(spark, source_dir, spec, max_files_per_trigger).select(F.lit(spec.name).alias("_table"), *spec.columns)
+        for spec in specs
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+
+
+def _rows_of(batch: DataFrame, spec: TableSpec) -> DataFrame:
+    return batch.where(F.col("_table") == spec.name).select(*spec.columns)
+
+
+def stream_order_stats(
+    spark: SparkSession,
+    source_dir: str,
+    buckets: int = DEFAULT_BUCKETS,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Per-user order and review statistics kept current as orders and reviews stream in.
+
+    A review may come long before or after its order.  An order or review whose
+    orderid clashes later is taken back, and a user left without orders goes.
+    """
+    root = _stream_root(spark, source_dir, "order_stats")
+    orders = OrderStatistics(spark, root, buckets)
+    table = BucketedTable(spark, f"{root}/order_stats", ORDER_STATS_SCHEMA, USER_BUCKETS)
+
+    def on_batch(batch: DataFrame, _epoch: int) -> None:
+        users = orders.merge(_rows_of(batch, ORDERS), _rows_of(batch, COMMENTS))
+        table.upsert(orders.totals(users), users)
+
+    stream = _tagged_streams(spark, source_dir, (ORDERS, COMMENTS), max_files_per_trigger)
+    _run(stream, on_batch, f"{root}/_checkpoint")
+    return table.rows()
 
 
 DAILY_SCHEMA = T.StructType(
@@ -125,9 +241,9 @@ DAILY_SCHEMA = T.StructType(
 )
 
 
-def daily_counts(actions: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Actions per user and local calendar day, and those of types 5-9."""
-    return actions.groupBy("userid", local_date("actionTime", zone).alias("day")).agg(
+def daily_counts(actions: DataFrame, zone: str = DEFAULT_ZONE, *within: str) -> DataFrame:
+    """Actions per user and local calendar day (and value of ``within``), and those of types 5-9."""
+    return actions.groupBy(*within, "userid", local_date("actionTime", zone).alias("day")).agg(
         F.count(F.lit(1)).alias("actions"),
         F.count_if(F.col("actionType").between(*ORDER_BAND)).alias("actions59"),
     )
@@ -142,21 +258,22 @@ def stream_daily_action_counts(
 ) -> DataFrame:
     """Actions per user and local day as the log streams in.
 
-    Late rows land in the day they happened: a day is recomputed whenever its
-    user's bucket is touched, however late the row arrives, so no watermark
-    drops anything.
+    Late rows land in the day they happened: a day is recomputed whenever a row
+    of it arrives, however late, so no watermark drops anything.  Actions are
+    stored by slices of UTC days; a local day may add up its parts of two of them.
     """
     root = _stream_root(spark, source_dir, f"daily_action_counts_{zone.replace('/', '_')}")
     actions = StreamedTable.at(spark, root, ACTIONS, buckets)
-    daily = BucketedTable(spark, f"{root}/daily_counts", DAILY_SCHEMA, buckets)
+    daily = BucketedTable(spark, f"{root}/daily_counts", DAILY_SCHEMA, actions.clean.buckets)
 
     def on_batch(batch: DataFrame, _epoch: int) -> None:
         touched = actions.merge(batch)
-        fresh = daily_counts(actions.clean.read(touched).drop(BUCKET), zone)
-        daily.replace_buckets(fresh.withColumn(BUCKET, bucket_of("userid", buckets)), touched)
+        daily.replace_buckets(daily_counts(actions.clean.read(touched), zone, BUCKET), touched)
 
     _run(read_stream(spark, source_dir, ACTIONS, max_files_per_trigger), on_batch, f"{root}/_checkpoint")
-    return daily.rows()
+    return daily.rows().groupBy("userid", "day").agg(
+        F.sum("actions").alias("actions"), F.sum("actions59").alias("actions59")
+    )
 
 
 FEATURE_SCHEMA = T.StructType(
@@ -190,20 +307,10 @@ def stream_feature_upsert(
 ) -> DataFrame:
     """Keep the training feature table current as actions, orders and reviews stream in.
 
-    The three streams are read as one tagged stream, so every micro-batch
-    sees a consistent cut of all three.  Profiles, labels and the province
-    dictionary are read whole and stored once.  A batch touches the user
-    buckets of (a) its actions' users, (b) every user who ever sent an order
-    with one of its orderids (a later clash can remove an earlier user's
-    order) and (c) the users of the orders its reviews attach to.  Feature
-    rows of those buckets are recomputed and swapped in.  The table starts
-    with one row per profile, so users without activity are present.
-
-    Clean orders are also kept bucketed by userid (``orders_by_user``),
-    maintained incrementally: a batch's orderids are removed from the
-    touched user buckets and their current clean rows put back.  A feature
-    recomputation then reads only the touched buckets of actions and orders,
-    and of reviews only the orderid buckets of those orders.
+    Every batch recomputes the feature rows of the users it touches from their
+    statistics.  Profiles, labels and the province dictionary are read whole when
+    the job starts, and all rows are then brought up to date with them.  So the
+    table has one row per profile, with or without activity.
     """
     wh = warehouse_for(spark, source_dir)
     root = _stream_root(spark, source_dir, "feature_upsert")
@@ -212,82 +319,25 @@ def stream_feature_upsert(
     labels = wh.replace(cleaned(spark, source_dir, LABELS), ns, "labels")
     codes = wh.replace(training_codes(spark, source_dir), ns, "province_codes")
 
-    acts = StreamedTable.at(spark, root, ACTIONS, buckets)
-    ords = StreamedTable.at(spark, root, ORDERS, buckets)
-    cmts = StreamedTable.at(spark, root, COMMENTS, buckets)
-    table = BucketedTable(spark, f"{root}/user_features", FEATURE_SCHEMA, buckets)
-    orders_by_user = BucketedTable(spark, f"{root}/orders_by_user", ORDERS.schema, buckets)
-
-    def by_user(df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, bucket_of("userid", buckets))
-
-    def features_for(user_buckets: list[int] | None) -> DataFrame:
-        if user_buckets is None:
-            prof, actions, orders = profiles, acts.clean.rows(), orders_by_user.rows()
-            reviews = cmts.clean.rows()
-        else:
-            prof = profiles.where(bucket_of("userid", buckets).isin(user_buckets))
-            actions = acts.clean.read(user_buckets).drop(BUCKET)
-            orders = orders_by_user.read(user_buckets).drop(BUCKET)
-            # Reviews are bucketed by orderid: read only the buckets of these orders.
-            order_buckets = [
-                r["b"] for r in orders.select(bucket_of("orderid", buckets).alias("b")).distinct().collect()
-            ]
-            reviews = cmts.clean.read(order_buckets).drop(BUCKET)
-        reviews = reviews.join(orders.select("orderid"), "orderid", "left_semi")
-        tables = SplitTables(prof, actions, orders, reviews, labels)
-        return by_user(user_features(tables, codes))
-
-    if not orders_by_user.exists():
-        orders_by_user.replace_all(by_user(ords.clean.rows()))
-    if not table.exists():
-        table.replace_all(features_for(None))
-
-    def user_buckets_of(users: DataFrame) -> set[int]:
-        rows = users.select(bucket_of("userid", buckets).alias("b")).distinct().collect()
-        return {r["b"] for r in rows if r["b"] is not None}
+    actions = ActionStatistics(spark, root, buckets)
+    orders = OrderStatistics(spark, root, buckets)
+    table = BucketedTable(spark, f"{root}/user_features", FEATURE_SCHEMA, USER_BUCKETS)
+
+    def features_of(users: DataFrame | None = None) -> DataFrame:
+        chosen = profiles if users is None else profiles.join(users, "userid", "left_semi")
+        tables = SplitTables(chosen, None, None, None, labels)
+        return features_from_stats(tables, codes, orders.totals(users), actions.totals(users))
+
+    table.replace_all(features_of().withColumn(BUCKET, bucket_of("userid", USER_BUCKETS)))
 
     def on_batch(batch: DataFrame, _epoch: int) -> None:
-        batch = batch.persist()
-        try:
-            touched_users: set[int] = set()
-            a = batch.where(F.col("_kind") == "action").select(*ACTIONS.columns)
-            if a.take(1):
-                acts.merge(a)
-                touched_users |= user_buckets_of(a.where(F.col("userid").isNotNull()))
-            o = batch.where(F.col("_kind") == "order").select(*ORDERS.columns)
-            if o.take(1):
-                order_buckets = ords.merge(o)
-                ids = o.select("orderid").where(F.col("orderid").isNotNull()).distinct()
-                senders = ords.seen.read(order_buckets).join(ids, "orderid", "left_semi")
-                order_users = sorted(user_buckets_of(senders.where(F.col("userid").isNotNull())))
-                if order_users:
-                    kept = orders_by_user.read(order_users).join(ids, "orderid", "left_anti")
-                    current = by_user(ords.clean.read(order_buckets).drop(BUCKET).join(ids, "orderid", "left_semi"))
-                    orders_by_user.replace_buckets(kept.unionByName(current), order_users)
-                touched_users |= set(order_users)
-            c = batch.where(F.col("_kind") == "comment").select(*COMMENTS.columns)
-            if c.take(1):
-                review_buckets = cmts.merge(c)
-                ids = c.select("orderid").where(F.col("orderid").isNotNull()).distinct()
-                # Reviews and orders share the orderid bucketing.
-                owners = ords.clean.read(review_buckets).join(ids, "orderid", "left_semi").drop(BUCKET)
-                touched_users |= user_buckets_of(owners)
-            if touched_users:
-                table.replace_buckets(features_for(sorted(touched_users)), sorted(touched_users))
-        finally:
-            batch.unpersist()
-
-    def tagged(spec: TableSpec, kind: str) -> DataFrame:
-        stream = read_stream(spark, source_dir, spec, max_files_per_trigger)
-        return stream.select(F.lit(kind).alias("_kind"), *spec.columns)
-
-    union = (
-        tagged(ACTIONS, "action")
-        .unionByName(tagged(ORDERS, "order"), allowMissingColumns=True)
-        .unionByName(tagged(COMMENTS, "comment"), allowMissingColumns=True)
-    )
-    _run(union, on_batch, f"{root}/_checkpoint")
+        acting = actions.merge(_rows_of(batch, ACTIONS))
+        ordering = orders.merge(_rows_of(batch, ORDERS), _rows_of(batch, COMMENTS))
+        users = acting.union(ordering).distinct()
+        table.upsert(features_of(users), users)
+
+    stream = _tagged_streams(spark, source_dir, (ACTIONS, ORDERS, COMMENTS), max_files_per_trigger)
+    _run(stream, on_batch, f"{root}/_checkpoint")
     return table.rows().select(*FEATURE_COLUMNS)
 
 
@@ -311,6 +361,7 @@ GROUP BY ALL
         "stats": feature_jobs.ACTION_STATS_BY_USER_SQL,
         "daily": daily,
         "features": feature_jobs.USER_FEATURES_SQL,
+        "orders": feature_jobs.ORDER_STATS_BY_USER_SQL,
     }
 
 
@@ -318,3 +369,4 @@ STREAM_INGEST_ACTIONS_SQL = _stream_sql()["ingest"]
 STREAM_USER_ACTION_STATS_SQL = _stream_sql()["stats"]
 STREAM_DAILY_ACTION_COUNTS_SQL = _stream_sql()["daily"]
 STREAM_FEATURE_UPSERT_SQL = _stream_sql()["features"]
+STREAM_ORDER_STATS_SQL = _stream_sql()["orders"]

@@ -32,7 +32,7 @@ REPLACE_MODES = ("replace", "ignore", "append")
 
 # Version of the stored layout; tables written under another version are
 # never read back.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 
 class Warehouse:

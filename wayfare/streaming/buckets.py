@@ -38,15 +38,18 @@ def bucket_of(column: str | Column, buckets: int, fallback: Sequence[str] = ())
 
 
 class BucketedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, buckets: int):
+    """A table in ``buckets`` buckets; ``width`` is that of the slices they stand for, if any."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, buckets: int, width: int = 0):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.buckets = buckets
         self.versions = Versions(spark, self.path)
-        stored = (self.versions.current() or {}).get("buckets", buckets)
-        if stored != buckets:
-            raise ValueError(f"{self.path} has {stored} buckets, not {buckets}")
+        self.layout = {"buckets": buckets, "width": width}
+        stored = self.versions.current() or self.layout
+        if any(stored[name] != value for name, value in self.layout.items()):
+            raise ValueError(f"{self.path} has {stored['buckets']} buckets of width {stored['width']}, not {self.layout}")
 
     @property
     def stored_schema(self) -> T.StructType:
@@ -82,14 +85,15 @@ class BucketedTable:
         rows = df.select(*[f.name for f in self.stored_schema.fields]).where(F.col(BUCKET).isin(buckets))
         version = self.versions.new_folder()
         try:
-            # Rebalance keeps each bucket's rows together but lets adaptive
-            # execution split a very large bucket over several writers.
-            split = rows.hint("rebalance", BUCKET).withColumn("part", F.col(BUCKET))
+            # A fixed number of writers: buckets are small and many, and adaptive
+            # execution would give them all to one.
+            writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            split = rows.repartition(writers, BUCKET).withColumn("part", F.col(BUCKET))
             split.write.partitionBy("part").parquet(f"{self.path}/{version}")
             old = self._folders()
             folders = {b: folder for b, folder in old.items() if int(b) not in buckets}
             folders |= {str(b): f"{version}/part={b}" for b in buckets if self.versions.has(f"{version}/part={b}")}
-            self.versions.publish({"buckets": self.buckets, "folders": folders})
+            self.versions.publish({**self.layout, "folders": folders})
         except BaseException:
             self.versions.discard(version)
             raise
@@ -97,6 +101,16 @@ class BucketedTable:
             if str(b) in old:
                 self.versions.discard(old[str(b)])
 
+    def upsert(self, fresh: DataFrame, users: DataFrame) -> None:
+        """Make ``fresh`` the rows of all ``users(userid)``; users without a row there lose theirs.
+
+        For tables bucketed by userid; only the buckets of these users are written.
+        """
+        number = bucket_of("userid", self.buckets)
+        touched = [row[BUCKET] for row in users.select(number.alias(BUCKET)).distinct().collect()]
+        kept = self.read(touched).join(users, "userid", "left_anti")
+        self.replace_buckets(kept.unionByName(fresh.withColumn(BUCKET, number)), touched)
+
     def replace_all(self, df: DataFrame) -> None:
         self.replace_buckets(df, range(self.buckets))
 

@@ -1,8 +1,9 @@
 """Validated ingest of a table that arrives as a stream of micro-batches.
 
-State is three bucketed tables per input, bucketed by the first key column
-(so every row of a key, and every row of a user for the action log, shares a
-bucket):
+State is three bucketed tables per input.  Actions are bucketed by slices of
+their time and by user, orders and reviews by ranges of their orderid, which
+grows with time.  So every row of a key shares a bucket, and a batch of new rows
+leaves the files of older ones alone:
 
 * ``seen``        – every distinct raw row received so far;
 * ``clean``       – the valid rows, cleaned, exactly as batch ingest keeps them;
@@ -12,15 +13,14 @@ For each micro-batch, the touched buckets of ``seen`` become old ∪ batch,
 and ``clean`` and ``quarantine`` of those buckets are recomputed from
 ``seen`` with the same validation code as the batch job.  Repeats and key
 clashes therefore count across the whole stream whenever their rows arrive:
-a key that clashes later leaves ``clean``.  Rows whose bucket key is NULL
-are spread by a hash of the whole row, so equal rows still meet.
+a key that clashes later leaves ``clean``.  Equal rows with a NULL key still meet.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,38 +29,61 @@ from wayfare.operators.validate import RULE_LIST, annotate
 from wayfare.sources.schemas import TableSpec
 from wayfare.streaming.buckets import BUCKET, BucketedTable, bucket_of
 
-DEFAULT_BUCKETS = 16
+DEFAULT_BUCKETS = 1
+
+# Slices before buckets are shared again.  It bounds the number of buckets
+# whatever values arrive.
+SLICES = 4096
+# Seven days in seconds; ranges of ids.
+SLICE_WIDTH = {"actionTime": 604_800, "orderid": 65_536}
+
+
+def slice_of(column: str, width: int) -> Column:
+    """The slice of a time or orderid, from 0 to ``SLICES`` - 1; 0 for NULL."""
+    number = F.floor(F.col(column) / width)
+    return F.coalesce(F.pmod(number, F.lit(SLICES)), F.lit(0)).cast("int")
 
 
 @dataclass
 class StreamedTable:
-    """The stored state and outputs of one streamed input table."""
+    """The stored state and outputs of one streamed input table.
+
+    ``width`` is the width of a slice of the last key column.  Each slice has
+    ``buckets`` buckets by hash of the first key column.
+    """
 
     spec: TableSpec
     seen: BucketedTable
     clean: BucketedTable
     quarantine: BucketedTable
+    buckets: int
+    width: int
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str, spec: TableSpec, buckets: int = DEFAULT_BUCKETS) -> "StreamedTable":
+    def at(
+        cls,
+        spark: SparkSession,
+        root: str,
+        spec: TableSpec,
+        buckets: int = DEFAULT_BUCKETS,
+        width: int | None = None,
+    ) -> "StreamedTable":
+        width = width or SLICE_WIDTH[spec.key[-1]]
         quarantine_schema = T.StructType(
             [*spec.schema.fields, T.StructField(RULE_LIST, T.ArrayType(T.StringType(), True), True)]
         )
         return cls(
             spec,
-            BucketedTable(spark, f"{root}/{spec.name}_seen", spec.schema, buckets),
-            BucketedTable(spark, f"{root}/{spec.name}", spec.schema, buckets),
-            BucketedTable(spark, f"{root}/{spec.name}_quarantine", quarantine_schema, buckets),
+            BucketedTable(spark, f"{root}/{spec.name}_seen", spec.schema, SLICES * buckets, width),
+            BucketedTable(spark, f"{root}/{spec.name}", spec.schema, SLICES * buckets, width),
+            BucketedTable(spark, f"{root}/{spec.name}_quarantine", quarantine_schema, SLICES * buckets, width),
+            buckets,
+            width,
         )
 
-    @property
-    def bucket_column(self) -> str:
-        return self.spec.key[0]
-
     def with_bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(
-            BUCKET, bucket_of(self.bucket_column, self.seen.buckets, fallback=self.spec.columns)
-        )
+        within = bucket_of(self.spec.key[0], self.buckets, fallback=self.spec.columns)
+        return df.withColumn(BUCKET, slice_of(self.spec.key[-1], self.width) * self.buckets + within)
 
     def merge(self, batch: DataFrame) -> list[int]:
         """Fold one micro-batch in; returns the buckets it touched."""
