@@ -44,3 +44,11 @@ def test_golomb_round_trip():
             assert np.array_equal(golomb_decode(golomb_encode(values)), values)
     values = np.sort(draw.integers(0, 2**64, 100_000, np.uint64))
     assert len(golomb_encode(values)) < 100_000 * (64 - 16 + 2) / 8
+
+
+def test_only_suspects_texts_are_shuffled(spark):
+    """The filter that drops the other texts comes before the join that shuffles them."""
+    docs = spark.createDataFrame([(i, f"text {i // 2 * 2 if i > 90 else i}") for i in range(100)], "doc_id long, text string")
+    plan = exact_duplicates(docs)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan[: plan.index("translate(")].split("\n") if "Join" in line]
+    assert "_word" in joins[-1]

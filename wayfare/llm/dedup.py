@@ -164,9 +164,10 @@ def exact_duplicates(docs: DataFrame, owners: int | None = None) -> DataFrame:
     )
     suspects = marked.filter("suspect")
     best = F.max(F.struct("points", (-F.col("doc_id")).alias("minus_id")))
+    # Not a semi-join: Spark would move that one below the filter, and shuffle all texts.
     groups = (
         likely_in(texts, suspects, "doc_id")
-        .join(suspects.select("doc_id").distinct(), "doc_id", "left_semi")
+        .join(suspects.select("doc_id").distinct(), "doc_id")
         .groupBy("plain")
         .agg(best.alias("best"), F.count("*").alias("group_size"))
         .select(F.unhex(F.sha2("plain", 256)).alias("digest"), (-F.col("best.minus_id")).alias("keep_id"), "group_size")
