@@ -1,5 +1,7 @@
 """Stored tables and stream buckets stay whole when a write ends half-way."""
 
+import os
+
 import pytest
 
 from wayfare.plans.manifest import Versions
@@ -90,3 +92,41 @@ def test_a_published_number_is_never_overwritten(spark, scratch_dir):
     with pytest.raises(OSError):
         other.publish({"n": 2})
     assert one.current() == {"n": 1}
+
+
+def test_versions_expire_once_unneeded(spark, scratch_dir):
+    """Versions current within the retention time stay; a reader of one keeps its files."""
+    table = Warehouse(spark, scratch_dir, keep_seconds=100)
+    for start in (0, 50, 90, 240):
+        table.replace(spark.range(start, start + 3), "a", "t", committed_at=1000 + start)
+    left = {at: sorted(r.id for r in rows.collect()) for at, rows in table.history("a", "t")}
+    assert left == {1090: [90, 91, 92], 1240: [240, 241, 242]}
+    versions = table.versions("a", "t")
+    assert versions.expire(100, now=1240) == []
+    folders = {name for _, contents in versions.history() for name in contents["folders"]}
+    assert {entry.name for entry in os.scandir(versions.path) if entry.name.startswith("v-")} == folders
+
+
+def test_versions_of_earlier_runs_are_named_not_deleted(spark, scratch_dir):
+    first = Warehouse(spark, scratch_dir, keep_seconds=10)
+    first.replace(spark.range(1), "a", "t", committed_at=0)
+    old = first.versions("a", "t").current()["folders"]
+    later = Warehouse(spark, scratch_dir, keep_seconds=10)
+    later.replace(spark.range(2), "a", "t", committed_at=100)
+    versions = later.versions("a", "t")
+    assert versions.expire(10, now=200) == old and versions.has(old[0])
+
+
+def test_a_stop_while_versions_expire_loses_nothing(spark, scratch_dir, monkeypatch):
+    table = Warehouse(spark, scratch_dir, keep_seconds=1000)
+    for at in (0, 10, 20):
+        table.replace(spark.range(at, at + 2), "a", "t", committed_at=at)
+    versions = table.versions("a", "t")
+
+    def stopped(folder):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(versions, "discard", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        versions.expire(5, now=20)
+    assert [(at, rows.count()) for at, rows in table.history("a", "t")] == [(10, 2), (20, 2)]

@@ -10,7 +10,9 @@ that ends half-way, therefore leaves the earlier contents in place:
 * ``append_unique`` looks for key clashes first and then appends all or nothing.
 
 Folders that a replacement leaves behind are deleted if this object wrote
-them; those of earlier runs stay, as another process may still read them.
+them; those of earlier runs stay, as another process may still read them.  With
+``keep_seconds``, replaced versions stay readable for that time, and are deleted
+by later replacements.
 
 File operations go through Hadoop's FileSystem API so the same code works
 on HDFS, object stores and local disks.
@@ -36,9 +38,10 @@ LAYOUT_VERSION = "v3"
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep_seconds: int = 0):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep_seconds = keep_seconds
         self._versions: dict[str, Versions] = {}
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
@@ -65,33 +68,49 @@ class Warehouse:
             raise FileNotFoundError(f"there is no stored table {namespace}/{name} under {self.root}")
         return self.spark.read.parquet(*paths)
 
+    def history(self, namespace: str, name: str) -> list[tuple[int, DataFrame]]:
+        """The versions that are left, oldest first: when each was committed, and its rows."""
+        versions = self.versions(namespace, name)
+        return [
+            (committed_at, self.spark.read.parquet(*(f"{versions.path}/{f}" for f in contents["folders"])))
+            for committed_at, contents in versions.history()
+            if all(versions.has(folder) for folder in contents["folders"])
+        ]
+
     # -- writes ------------------------------------------------------------
-    def _add(self, writer: Callable[[str], None], versions: Versions, earlier: list[str]) -> str:
+    def _add(
+        self, writer: Callable[[str], None], versions: Versions, earlier: list[str], committed_at: int | None = None
+    ) -> str:
         """Write a new folder, then publish it together with ``earlier`` ones."""
         folder = versions.new_folder()
         try:
             writer(f"{versions.path}/{folder}")
-            versions.publish({"folders": [*earlier, folder]})
+            versions.publish({"folders": [*earlier, folder]}, committed_at)
         except BaseException:
             versions.discard(folder)
             raise
         return f"{versions.path}/{folder}"
 
-    def replace(self, df: DataFrame, namespace: str, name: str) -> DataFrame:
-        """Replace the table with ``df``; on failure the earlier contents stay."""
-        self.replace_with(lambda path: df.write.parquet(path), namespace, name)
+    def replace(self, df: DataFrame, namespace: str, name: str, committed_at: int | None = None) -> DataFrame:
+        """Replace the table with ``df``, as of ``committed_at``; on failure the earlier contents stay."""
+        self.replace_with(lambda path: df.write.parquet(path), namespace, name, committed_at)
         return self.read(namespace, name)
 
-    def replace_with(self, writer: Callable[[str], None], namespace: str, name: str) -> str:
+    def replace_with(
+        self, writer: Callable[[str], None], namespace: str, name: str, committed_at: int | None = None
+    ) -> str:
         """Publish whatever ``writer(path)`` writes as ``name``; returns the path.
 
         Used for tables and for saved models alike.
         """
         versions = self.versions(namespace, name)
         old = (versions.current() or {"folders": []})["folders"]
-        path = self._add(writer, versions, [])
-        for folder in old:
-            versions.discard(folder)
+        path = self._add(writer, versions, [], committed_at)
+        if self.keep_seconds:
+            versions.expire(self.keep_seconds, committed_at)
+        else:
+            for folder in old:
+                versions.discard(folder)
         return path
 
     def write(self, df: DataFrame, namespace: str, name: str, mode: str = "replace") -> tuple[DataFrame, str]:
