@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from wayfare.llm import jaccard
-from wayfare.llm.jaccard import similar_documents, size_bands, sketch_keys
+from wayfare.llm.jaccard import linkable, shared_blocks, similar_documents, size_bands, sketch_keys
 from wayfare.llm.shingles import mixed, shingle_set
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -83,8 +83,8 @@ def test_linked_sets_share_a_key():
                 other = np.sort(np.concatenate((base[draw.integers(0, size // 12 + 1) :], grown)))
                 both = len(np.intersect1d(base, other))
                 if len(base) != both and 100 * both >= percent * (len(base) + len(other) - both):
-                    keys = sketch_keys(np.sort(base), percent, bounds), sketch_keys(other, percent, bounds)
-                    assert len(np.intersect1d(*keys))
+                    (keys, least), (others, most) = (sketch_keys(np.sort(found), percent, bounds) for found in (base, other))
+                    assert len(np.intersect1d(keys, others)) >= max(least, most) > 0
 
 
 def test_shingles_ignore_gaps_and_ascii_case():
@@ -99,9 +99,23 @@ def test_only_similar_sets_share_sketch_blocks():
     bounds = size_bands(80)
     for size in (100, 150, 300, 900):
         sets = [np.unique(draw.integers(0, 2**64, size, np.uint64)) for _ in range(40)]
-        keys = np.concatenate([np.unique(sketch_keys(found, 80, bounds)) for found in sets])
+        keys = np.concatenate([np.unique(sketch_keys(found, 80, bounds)[0]) for found in sets])
         assert len(np.unique(keys)) == len(keys)
         for found in sets:
             changed = size // 9  # (size - changed) / (size + changed) is 80 % or more
             other = np.unique(np.concatenate((found[changed:], draw.integers(0, 2**64, changed, np.uint64))))
-            assert len(np.intersect1d(sketch_keys(found, 80, bounds), sketch_keys(other, 80, bounds)))
+            assert len(np.intersect1d(sketch_keys(found, 80, bounds)[0], sketch_keys(other, 80, bounds)[0]))
+
+
+def test_a_common_phrase_joins_no_texts(spark):
+    """Texts of their own words around one shared line keep no block in common, near copies keep theirs."""
+    draw = random.Random(3)
+    line = " ".join(f"common{i}" for i in range(14))
+    texts = [" ".join(f"{i}x{draw.random()}" for _ in range(draw.randrange(150, 300))) + " " + line for i in range(300)]
+    texts += [texts[0] + " more", texts[1][5:]]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    shared = shared_blocks(frame, 5, 80)
+    assert shared.select("node").distinct().count() > 50
+    assert linkable(shared).select("node").distinct().count() <= 6
+    groups = {r.doc_id: r.component_id for r in similar_documents(frame).collect()}
+    assert {a: b for a, b in groups.items() if a != b} == {300: 0, 301: 1}

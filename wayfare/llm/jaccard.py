@@ -11,7 +11,8 @@ The steps:
 
 1. Documents with equal shingle sets become one node.
 2. Nodes are dealt out by (size band, block, block hash); blocks found in one
-   node only are dropped, which leaves a small part of them.
+   node only are dropped, which leaves a small part of them.  So are nodes left
+   with fewer blocks than a linked pair has in common.
 3. Nodes that share blocks, directly or through others, form clusters.
 4. Exact set intersections within each cluster give the links.
 """
@@ -45,34 +46,31 @@ def size_bands(percent: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def sketch_keys(shingles: np.ndarray, percent: int, bounds: np.ndarray) -> np.ndarray:
-    """Keys of the sketch blocks of a sorted shingle set; linked sets share at least one.
+def sketch_keys(shingles: np.ndarray, percent: int, bounds: np.ndarray) -> tuple[np.ndarray, int]:
+    """Keys of the sketch blocks of a sorted shingle set, and how many of them linked sets share at least.
 
-    With B = D + r blocks, a linked pair has r equal blocks or more.  Blocks
-    with fewer than two shingles say little and are left out, unless there are
-    r of them: then those r equal blocks might all be such.  In that case only
-    empty blocks, which unrelated sets share, are left out, again unless there
-    are r of them.
+    With B = D + r blocks, a linked pair has r equal blocks or more.  Empty
+    blocks, which unrelated sets share, are left out.  Of e empty blocks at most
+    e are equal, so r - e others are.  Only where e is r or more, and all equal
+    blocks might be empty, those are among the keys too.
     """
     band = int(np.searchsorted(bounds, len(shingles), "right")) - 1
-    keys = []
+    keys, least = [], len(shingles)
     for low in {max(band - 1, 0), band} if band >= 0 else ():
         differing = int((100 - percent) * (bounds[low + 1] - 1) // percent)
         spare = 4 + differing // 5
         blocks = np.uint64(differing + spare)
         block = ((shingles >> np.uint64(32)) * blocks) >> np.uint64(32)
         starts = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
-        counts = np.diff(np.append(starts, len(block)))
         hashes = np.bitwise_xor.reduceat(mixed(shingles), starts)
         numbers = block[starts]
-        if int(blocks) - len(numbers) >= spare:
-            empty = np.setdiff1d(np.arange(blocks, dtype=np.uint64), numbers)
-            numbers = np.concatenate((numbers, empty))
-            hashes = np.concatenate((hashes, np.zeros(len(empty), np.uint64)))
-        elif int(blocks) - np.count_nonzero(counts > 1) < spare:
-            numbers, hashes = numbers[counts > 1], hashes[counts > 1]
+        empty = int(blocks) - len(numbers)
+        least = min(least, max(spare - empty, 1))
+        if empty >= spare:
+            numbers = np.concatenate((numbers, np.setdiff1d(np.arange(blocks, dtype=np.uint64), numbers)))
+            hashes = np.concatenate((hashes, np.zeros(empty, np.uint64)))
         keys.append(mixed(hashes ^ mixed(numbers + np.uint64(low << 40))))
-    return np.concatenate(keys) if keys else np.empty(0, np.uint64)
+    return (np.concatenate(keys), least) if keys else (np.empty(0, np.uint64), 0)
 
 
 def _texts(batch: pa.RecordBatch, name: str = "text") -> list[bytes | None]:
@@ -103,13 +101,16 @@ def shingle_counts(docs: DataFrame, width: int) -> DataFrame:
 
 
 def shared_blocks(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``(key, node)`` for the sketch blocks that two or more nodes have in common."""
-    bounds = size_bands(percent)
+    """``(key, node, least)`` for the sketch blocks that two or more nodes have in common.
+
+    ``least`` is the number of blocks that the node shares with any node it is linked to.
+    """
+    bounds, names = size_bands(percent), ["key", "node", "least"]
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task are sent once
         for batch in batches:
-            keys, nodes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            keys, nodes, leasts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int32)]
             for text in _texts(batch):
                 found = shingle_set(text, width)
                 node = _node(found)
@@ -118,34 +119,35 @@ def shared_blocks(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 if len(seen) >= 1_000_000:
                     seen.clear()
                 seen.add(node)
-                keys.append(sketch_keys(found, percent, bounds))
-                nodes.append(np.full(len(keys[-1]), node))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))], ["key", "node"]
-            )
+                found, least = sketch_keys(found, percent, bounds)
+                keys.append(found)
+                nodes.append(np.full(len(found), node))
+                leasts.append(np.full(len(found), least, np.int32))
+            columns = np.concatenate(keys).view(np.int64), np.concatenate(nodes), np.concatenate(leasts)
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names)
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted; the last one of a batch waits for the next batch."""
         before, held = None, None
         for batch in batches:
-            keys, nodes = batch.column("key").to_numpy(), batch.column("node").to_numpy()
+            columns = [batch.column(name).to_numpy() for name in names]
             if held is not None:
-                keys, nodes = np.append(held[0], keys), np.append(held[1], nodes)
-            if not len(keys):
+                columns = [np.append(last, column) for last, column in zip(held, columns)]
+            if not len(columns[0]):
                 continue
+            keys, nodes, _ = columns
             new = np.concatenate(([True], (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])))
-            keys, nodes = keys[new], nodes[new]
+            columns = [column[new] for column in columns]
+            keys = columns[0]
             same = keys[1:] == keys[:-1]
             common = np.concatenate(([keys[0] == before], same)) | np.append(same, False)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[:-1][common[:-1]]), pa.array(nodes[:-1][common[:-1]])], ["key", "node"]
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(column[:-1][common[:-1]]) for column in columns], names)
             before = keys[-2] if len(keys) > 1 else before
-            held = keys[-1:], nodes[-1:]
+            held = [column[-1:] for column in columns]
         if held is not None and held[0][0] == before:
-            yield pa.RecordBatch.from_arrays([pa.array(held[0]), pa.array(held[1])], ["key", "node"])
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in held], names)
 
-    kind = "key long, node long"
+    kind = "key long, node long, least int"
     return (
         docs.select("text")
         .mapInArrow(sketch, kind)
@@ -155,6 +157,16 @@ def shared_blocks(docs: DataFrame, width: int, percent: int) -> DataFrame:
     )
 
 
+def linkable(shared: DataFrame) -> DataFrame:
+    """The rows of ``shared`` whose nodes have enough blocks in common with others to be linked.
+
+    A phrase that many documents use makes a few of their blocks equal, which
+    does not join them any more.
+    """
+    enough = shared.groupBy("node").agg(F.count("*").alias("blocks"), F.min("least").alias("least"))
+    return shared.join(enough.filter("blocks >= least").select("node"), "node", "left_semi").select("key", "node")
+
+
 def linked_within(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the smallest node that it reaches by links within this group."""
     order = np.argsort(nodes)
@@ -238,7 +250,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     """
     docs = docs.select("doc_id", "text")
     counts = stored(shingle_counts(docs, width), "shingle-counts")
-    shared = stored(shared_blocks(docs, width, percent), "shared-blocks")
+    shared = stored(linkable(stored(shared_blocks(docs, width, percent), "shared-blocks")), "linkable-blocks")
     links = components(node_links(docs, counts, shared, width, percent))
     grouped = counts.join(links, "node", "left").select(
         "doc_id",
