@@ -22,13 +22,15 @@ JOBS = {
                        "ingest_future_orders", "constraint_violations"]),
         (feature_jobs, ["build_user_base", "build_order_detail", "build_action_detail", "province_codes",
                         "encode_profiles", "user_features", "user_features_test", "user_features_wide",
-                        "user_features_as_of", "order_training_set", "custom_sql_features", "order_stats_by_user",
+                        "user_features_as_of", "order_training_set", "custom_sql_features",
+                        "order_stats_by_user",
                         "action_stats_by_user", "action_type_counts", "user_sessions", "recency_stats_by_type",
                         "orphan_comments", "comment_user_mismatch", "actions_without_profile",
                         "users_without_label", "format_action_times", "clean_comment_text"]),
         (table_jobs, ["sink_if_absent", "append_actions", "replace_table_staged", "jdbc_roundtrip"]),
         (model_jobs, ["holdout_split", "approx_holdout_split", "train_and_evaluate", "train_and_evaluate_wide",
-                      "backtest_by_time", "cross_validate_trees", "feature_importance", "feature_drift", "score_test_users", "feature_auc", "approx_feature_auc"]),
+                      "backtest_by_time", "cross_validate_trees", "feature_importance", "feature_drift",
+                      "score_test_users", "feature_auc", "approx_feature_auc"]),
         (pipeline, ["end_to_end_run"]),
         (stream_jobs, ["stream_ingest_actions", "stream_user_action_stats", "stream_daily_action_counts",
                        "stream_feature_upsert", "stream_order_stats"]),
