@@ -2,13 +2,14 @@
 
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from wayfare.llm.grammar import Shard, make_shard, read_token_files, write_token_files
-from wayfare.llm.tokens import tokenizer_file
+from wayfare.llm.tokens import TokenCache, tokenizer_file
 
 
 def test_shard_round_trip_and_random_access():
@@ -41,3 +42,25 @@ def test_files_hold_all_documents_in_order(spark, scratch_dir):
     assert sorted(map(tuple, read_token_files(spark, f"{scratch_dir}/tokens").collect())) == expected
     write_token_files(frame.limit(0), f"{scratch_dir}/none", path)
     assert read_token_files(spark, f"{scratch_dir}/none").collect() == []
+
+
+def test_many_copies_shrink_to_long_symbols():
+    doc = np.random.default_rng(5).integers(0, 5000, 700).astype("<u4")
+    shard = make_shard(list(range(64)), [doc.tobytes()] * 64, 0, 5000)
+    assert shard.lengths.max() > 8 and len(shard.symbols) < 64 * 700 / 100
+    pairs = Counter(
+        pair
+        for a, b in zip(shard.symbol_starts[:-1].tolist(), shard.symbol_starts[1:].tolist())
+        for pair in zip(shard.symbols[a : b - 1].tolist(), shard.symbols[a + 1 : b].tolist())
+    )
+    assert max(pairs.values(), default=0) < 16
+    assert np.array_equal(shard.document(63), doc) and np.array_equal(shard.document(5, 100, 300), doc[100:300])
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no folder")
+def test_cached_words_encode_like_whole_texts():
+    cache = TokenCache(tokenizer_file("word_bpe_49k.json"))
+    # Odd spellings, made up to cover case, punctuation, digits and letters outside Latin-1.
+    texts = ["ÀÉ., Straße! İSTANBUL ΣΑΣ Σ. 0 a0 0a it's. a.'s can't, .. . , ,a e ́x", "<|endoftext|>. a<|endoftext|>b", "ÿ! Ÿ µ ª× x÷.", "Word word. WORD, 'word"]
+    for text, ids in zip(texts * 2, cache.encode(texts) + cache.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == cache.tokenizer.encode(text, add_special_tokens=False).ids

@@ -60,68 +60,84 @@ class Shard:
         pairs, lengths, text, doc_ids, symbol_starts, id_starts = found
         return cls(base, pairs.reshape(-1, 2), lengths, text, doc_ids, symbol_starts, first_id, id_starts)
 
+    def sizes(self, symbols: np.ndarray) -> np.ndarray:
+        """How many ids each of ``symbols`` stands for."""
+        sizes = np.ones(len(symbols), np.int64)
+        new = symbols >= self.base
+        sizes[new] = self.lengths[symbols[new] - self.base]
+        return sizes
+
     def expand(self, symbols: np.ndarray) -> np.ndarray:
         """The ids that ``symbols`` stand for."""
-        while True:
+        sizes = self.sizes(symbols)
+        places = np.cumsum(sizes) - sizes
+        out = np.empty(int(sizes.sum()), "<u4")
+        while len(symbols):
             new = symbols >= self.base
-            if not new.any():
-                return symbols.astype("<u4")
-            places = np.cumsum(new + 1) - (new + 1)
-            out = np.empty(len(symbols) + int(new.sum()), "<u4")
-            out[places] = np.where(new, 0, symbols)
-            pairs = self.rules[symbols[new] - self.base]
-            out[places[new]], out[places[new] + 1] = pairs[:, 0], pairs[:, 1]
-            symbols = out
+            out[places[~new]] = symbols[~new]
+            left, right = self.rules[symbols[new] - self.base].T
+            places = np.concatenate((places[new], places[new] + self.sizes(left)))
+            symbols = np.concatenate((left, right))
+        return out
 
     def document(self, index: int, start: int = 0, stop: int | None = None) -> np.ndarray:
         """Ids ``start`` to ``stop`` of a document, expanding only the symbols that cover them."""
         symbols = self.symbols[int(self.symbol_starts[index]) : int(self.symbol_starts[index + 1])]
-        sizes = np.ones(len(symbols), np.int64)
-        new = symbols >= self.base
-        sizes[new] = self.lengths[symbols[new] - self.base]
-        ends = np.cumsum(sizes)
+        ends = np.cumsum(self.sizes(symbols))
         stop = int(ends[-1]) if stop is None and len(ends) else stop or 0
         low, high = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
         skipped = int(ends[low - 1]) if low else 0
         return self.expand(symbols[low:high])[start - skipped : stop - skipped]
 
 
-def repair(ids: np.ndarray, ends: np.ndarray, base: int, least: int = 16, rounds: int = 3):
-    """Replace pairs that occur ``least`` times or more, in up to ``rounds`` rounds.
+def frequent(pairs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The values that occur ``least`` times or more in ``pairs``, their places there, and which value each place has."""
+    # Values are first counted by a 20-bit hash, so that only the few that may be frequent are sorted.
+    slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
+    likely = np.flatnonzero((np.bincount(slots, minlength=1 << 20) >= least)[slots])
+    found = pairs[likely]
+    ordered = np.sort(found)
+    heads = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
+    values = ordered[heads[np.diff(heads, append=len(ordered)) >= least]]
+    if not len(values):
+        return values, likely[:0], likely[:0]
+    which = np.minimum(np.searchsorted(values, found), len(values) - 1)
+    hit = values[which] == found
+    return values, likely[hit], which[hit]
+
+
+def repair(ids: np.ndarray, ends: np.ndarray, base: int, least: int = 16):
+    """Replace pairs that occur ``least`` times or more, round by round, until there are none.
 
     ``ends`` marks the last id of each document; no rule reaches across it.
     Returns rules, their lengths, the symbols and the marks of the symbols.
     """
     symbols, last = ids.astype(np.uint32), ends.copy()
     rules, lengths = [np.empty((0, 2), np.uint32)], np.empty(0, np.int64)
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        # Pairs are first counted by a 22-bit hash, so that only the few that may be frequent are sorted.
-        slots = (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)
-        open_ = ~last[:-1]
-        likely = np.flatnonzero(open_ & (np.bincount(slots[open_].astype(np.int64), minlength=1 << 22)[slots] >= least))
-        values, place, counts = np.unique(pairs[likely], return_inverse=True, return_counts=True)
-        common = counts >= least
-        if not common.any():
+    fresh = 0  # the first symbol of the round before
+    while True:
+        # A round leaves no frequent pair of older symbols, so only pairs with a new one are counted again.
+        new = symbols >= fresh
+        open_ = np.flatnonzero((new[:-1] | new[1:]) & ~last[:-1])
+        pairs = symbols[open_].astype(np.uint64) << np.uint64(32) | symbols[open_ + 1]
+        values, where, rule = frequent(pairs, least)
+        if not len(values):
             break
-        number = np.cumsum(common) - 1
-        hit = common[place]
-        where, rule = likely[hit], number[place[hit]]
+        where = open_[where]
         # Of overlapping places every second one is taken, from the left.
         heads = np.flatnonzero(np.diff(where, prepend=-2) != 1)
         run = np.arange(len(where)) - np.repeat(heads, np.diff(np.append(heads, len(where))))
         where, rule = where[run % 2 == 0], rule[run % 2 == 0]
-        new = np.stack((values[common] >> np.uint64(32), values[common] & np.uint64(0xFFFFFFFF)), 1).astype(np.uint32)
-        sizes = np.ones((len(new), 2), np.int64)
-        sizes[new >= base] = lengths[new[new >= base] - base]
-        symbols[where] = base + len(lengths) + rule
+        made = np.stack((values >> np.uint64(32), values & np.uint64(0xFFFFFFFF)), 1).astype(np.uint32)
+        sizes = np.ones((len(made), 2), np.int64)
+        sizes[made >= base] = lengths[made[made >= base] - base]
+        fresh = base + len(lengths)
+        symbols[where] = fresh + rule
         last[where] |= last[where + 1]
         keep = np.ones(len(symbols), bool)
         keep[where + 1] = False
         symbols, last = symbols[keep], last[keep]
-        rules.append(new)
+        rules.append(made)
         lengths = np.concatenate((lengths, sizes.sum(1)))
     return np.concatenate(rules), lengths, symbols, last
 
