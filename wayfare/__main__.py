@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import logging
 
-from wayfare.plans import feature_jobs, ingest_jobs, model_jobs, pipeline, stream_jobs, table_jobs
+from wayfare.plans import feature_jobs, ingest_jobs, model_jobs, pipeline, report_jobs, stream_jobs, table_jobs
 from wayfare.session import build_session
 
 JOBS = {
@@ -31,6 +31,7 @@ JOBS = {
         (model_jobs, ["holdout_split", "approx_holdout_split", "train_and_evaluate", "train_and_evaluate_wide",
                       "backtest_by_time", "cross_validate_trees", "feature_importance", "feature_drift",
                       "score_test_users", "feature_auc", "approx_feature_auc"]),
+        (report_jobs, ["booking_funnel", "crawler_accounts", "destination_report", "score_lift"]),
         (pipeline, ["end_to_end_run"]),
         (stream_jobs, ["stream_ingest_actions", "stream_user_action_stats", "stream_daily_action_counts",
                        "stream_feature_upsert", "stream_order_stats"]),
