@@ -92,16 +92,24 @@ class Shard:
 
 def frequent(pairs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The values that occur ``least`` times or more in ``pairs``, their places there, and which value each place has."""
+    def slots(values: np.ndarray) -> np.ndarray:
+        return ((values * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
+
     # Values are first counted by a 20-bit hash, so that only the few that may be frequent are sorted.
-    slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
-    likely = np.flatnonzero((np.bincount(slots, minlength=1 << 20) >= least)[slots])
+    hashed = slots(pairs)
+    likely = np.flatnonzero((np.bincount(hashed, minlength=1 << 20) >= least)[hashed])
     found = pairs[likely]
     ordered = np.sort(found)
     heads = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
     values = ordered[heads[np.diff(heads, append=len(ordered)) >= least]]
     if not len(values):
         return values, likely[:0], likely[:0]
-    which = np.minimum(np.searchsorted(values, found), len(values) - 1)
+    # The hash also finds each place's value; only where two values share a hash are they searched.
+    by_slot = np.zeros(1 << 20, np.int64)
+    by_slot[slots(values)] = np.arange(len(values))
+    which = by_slot[hashed[likely]]
+    other = np.flatnonzero(values[which] != found)
+    which[other] = np.minimum(np.searchsorted(values, found[other]), len(values) - 1)
     hit = values[which] == found
     return values, likely[hit], which[hit]
 
@@ -216,7 +224,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     kind = "doc_id long, start long, n_tokens long, ids_crc32 long"
-    return files.join(firsts, "part").select("first", "data").mapInArrow(decode, kind)
+    return files.join(F.broadcast(firsts), "part").select("first", "data").mapInArrow(decode, kind)
 
 
 def token_file_index(docs: DataFrame, tokenizer: str, path: str | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ class TokenCache:
     """
 
     def __init__(self, path: str, limit: int = 1_000_000):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.known: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
@@ -41,6 +41,15 @@ class TokenCache:
         self.mark = max(special, default=None)
         self.between = str(special[self.mark].content) if special else None
         self.digit = self._plain_mark()
+        # Plain words need no normaliser and no pattern to part them.
+        self.quick = Tokenizer.from_file(path)
+        self.quick.normalizer = None
+        self.quick.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        sample = " 0 ".join([_LOWER, *_LOWER])
+        if self.quick.encode(sample, add_special_tokens=False).ids != self.tokenizer.encode(sample, add_special_tokens=False).ids:
+            self.quick = self.tokenizer
 
     def _plain_mark(self) -> int | None:
         """The id of ``0``, which can stand between plain words; None if these need their case or punctuation."""
@@ -72,7 +81,7 @@ class TokenCache:
     def _learn_plain(self, words: list[str]) -> None:
         """Learn words of small letters.  The tokenizer is fastest with short texts."""
         texts = [" 0 ".join([*words[i : i + 100], ""]) for i in range(0, len(words), 100)]
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        found = self.quick.encode_batch_fast(texts, add_special_tokens=False)
         ids = np.array([i for text in found for i in text.ids], "<u4")
         ends, data = (4 * np.flatnonzero(ids == self.digit)).tolist(), ids.tobytes()
         starts = [0, *(end + 4 for end in ends[:-1])]
