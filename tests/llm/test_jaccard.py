@@ -1,10 +1,11 @@
 """Similar-document groups against a comparison of all pairs."""
 
 import random
+import re
 
 import numpy as np
 
-from wayfare.llm import jaccard
+from wayfare.llm import components, jaccard
 from wayfare.llm.jaccard import linkable, shared_blocks, similar_documents, size_bands, sketch_keys
 from wayfare.llm.shingles import mixed, shingle_set
 
@@ -119,3 +120,22 @@ def test_a_common_phrase_joins_no_texts(spark):
     assert linkable(shared).select("node").distinct().count() <= 6
     groups = {r.doc_id: r.component_id for r in similar_documents(frame).collect()}
     assert {a: b for a, b in groups.items() if a != b} == {300: 0, 301: 1}
+
+
+def test_node_tables_are_not_built_in_the_driver(spark, monkeypatch):
+    """However small a stored table looks, only the filter of fixed size is broadcast before a result is stored."""
+    joined = []
+
+    def recorded(df, name, stored=jaccard.stored):
+        joined.extend(re.findall(r"(\w+Join) \[(\w+?)#", df._jdf.queryExecution().executedPlan().toString()))
+        return stored(df, name)
+
+    monkeypatch.setattr(jaccard, "stored", recorded)
+    monkeypatch.setattr(components, "stored", recorded)
+    draw = random.Random(3)
+    texts = [" ".join(draw.choices(WORDS, k=120)) for _ in range(20)]
+    rows = [(i, texts[i % 20] + (" end" if i >= 20 else "")) for i in range(40)]
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85)
+    assert {row.doc_id: row.component_id for row in found.collect()} == {i: i % 20 for i in range(40)}
+    assert ("SortMergeJoin", "a") in joined
+    assert {key for kind, key in joined if kind.startswith("Broadcast")} == {"_word"}

@@ -16,6 +16,10 @@ def components(links: DataFrame) -> DataFrame:
     dropped.  So the table of links shrinks from pass to pass.  Minima are
     aggregated before each shuffle, and a node with very many links costs one
     row per partition.
+
+    The joins are merge joins.  Stored ids are a fraction of their size in
+    memory, so Spark would take tables of over a million nodes for small ones
+    and build them whole in the driver to broadcast them.
     """
     links = stored(links.select("a", "b").filter("a <> b").distinct(), "links")
     both = links.union(links.select("b", "a")).toDF("node", "other")
@@ -25,9 +29,9 @@ def components(links: DataFrame) -> DataFrame:
         if labels is None:
             labels = merged.withColumnRenamed("into", "label")
         else:
-            further = labels.join(merged.toDF("label", "into"), "label", "left")
+            further = labels.join(merged.toDF("label", "into").hint("merge"), "label", "left")
             labels = stored(further.select("node", F.coalesce("into", "label").alias("label")), "labels")
-        into_a, into_b = merged.toDF("a", "new_a"), merged.toDF("b", "new_b")
+        into_a, into_b = merged.toDF("a", "new_a").hint("merge"), merged.toDF("b", "new_b").hint("merge")
         renamed = links.join(into_a, "a").join(into_b, "b").select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
         links = stored(renamed.filter("a <> b").distinct(), "links")
         if links.isEmpty():

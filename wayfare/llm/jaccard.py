@@ -15,6 +15,9 @@ The steps:
    with fewer blocks than a linked pair has in common.
 3. Nodes that share blocks, directly or through others, form clusters.
 4. Exact set intersections within each cluster give the links.
+
+Tables of nodes and of documents are merge-joined, as in
+:mod:`wayfare.llm.components`: none of them is ever built in the driver.
 """
 
 from __future__ import annotations
@@ -164,7 +167,7 @@ def linkable(shared: DataFrame) -> DataFrame:
     does not join them any more.
     """
     enough = shared.groupBy("node").agg(F.count("*").alias("blocks"), F.min("least").alias("least"))
-    return shared.join(enough.filter("blocks >= least").select("node"), "node", "left_semi").select("key", "node")
+    return shared.join(enough.filter("blocks >= least").select("node").hint("merge"), "node", "left_semi").select("key", "node")
 
 
 def linked_within(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -201,14 +204,14 @@ def linked_within(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> np
 def node_links(docs: DataFrame, counts: DataFrame, shared: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` that join every group of similar nodes; ``shared`` holds their common blocks."""
     lowest = shared.groupBy("key").agg(F.min("node").alias("a"))
-    touching = shared.join(lowest, "key").filter("a <> node").select("a", F.col("node").alias("b")).distinct()
+    touching = shared.join(lowest.hint("merge"), "key").filter("a <> node").select("a", F.col("node").alias("b")).distinct()
     clusters = components(touching)
     heads = counts.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    members = stored(clusters.join(heads, "node"), "members")
+    members = stored(clusters.hint("merge").join(heads, "node"), "members")
     sizes = members.groupBy("label").agg(F.ceil(F.sum("n") / TASK_SHINGLES).alias("parts"))
     part = F.pmod(F.xxhash64("node"), "parts")
     # A cluster of several parts is compared as pairs of parts, each pair in its own task.
-    placed = members.join(sizes, "label").select(
+    placed = members.hint("merge").join(sizes, "label").select(
         "doc_id",
         "node",
         "label",
@@ -218,7 +221,7 @@ def node_links(docs: DataFrame, counts: DataFrame, shared: DataFrame, width: int
     texts = likely_in(docs.select("doc_id", "text"), members, "doc_id").join(
         placed.select(
             "doc_id", "node", "label", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
-        ),
+        ).hint("merge"),
         "doc_id",
     )
 
@@ -252,7 +255,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     counts = stored(shingle_counts(docs, width), "shingle-counts")
     shared = stored(linkable(stored(shared_blocks(docs, width, percent), "shared-blocks")), "linkable-blocks")
     links = components(node_links(docs, counts, shared, width, percent))
-    grouped = counts.join(links, "node", "left").select(
+    grouped = counts.join(links.hint("merge"), "node", "left").select(
         "doc_id",
         "n_shingles",
         F.when(F.col("node").isNull(), F.col("doc_id")).alias("alone"),
