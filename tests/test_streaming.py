@@ -154,3 +154,27 @@ def test_orders_and_reviews_in_any_order(spark, scratch_dir):
         assert found == [(1, 2, 1, 1, 2, 4.0), (4, 1, 1, 0, 0, None)]
     statistics.merge(spark.createDataFrame([], ORDERS.schema), spark.createDataFrame(late[1:], COMMENTS.schema))
     assert sorted(tuple(r) for r in statistics.totals().collect())[0] == (1, 2, 1, 1, 1, None)
+
+
+def test_a_batch_is_shuffled_once_by_bucket(spark, scratch_dir, monkeypatch):
+    from wayfare.streaming.buckets import BucketedTable
+    from wayfare.streaming.ingest import StreamedTable
+
+    shuffles = []
+
+    def recorded(df):
+        shuffles.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange "))
+
+    replace = BucketedTable.replace_buckets
+    monkeypatch.setattr(
+        BucketedTable, "replace_buckets", lambda self, df, *args, **more: (recorded(df), replace(self, df, *args, **more))
+    )
+    actions = StreamedTable.at(spark, scratch_dir, ACTIONS)
+    # Made up: a repeated row, a clash that a later batch brings, a negative type and a missing time.
+    for rows in ([(1, 1, 100), (1, 1, 100), (2, 3, 100), (3, -1, 100)], [(2, 4, 100), (4, 5, None), (1, 1, 100), (5, 2, 9)]):
+        batch = [dict(zip(("userid", "actionType", "actionTime"), row)) for row in rows]
+        actions.merge(spark.createDataFrame(batch, ACTIONS.schema))
+    assert sorted((r.userid, r.actionType, r.actionTime) for r in actions.clean.rows().collect()) == [(1, 1, 100), (5, 2, 9)]
+    broken = {(r.userid, r.actionType): r.rules for r in actions.quarantine.rows().collect()}
+    assert broken[2, 3] == broken[2, 4] == ["duplicate_key"] and broken[3, -1] == ["negative"]
+    assert shuffles == [1, 0, 0] * 2

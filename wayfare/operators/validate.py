@@ -27,7 +27,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.sources.schemas import LABELS, TableSpec
@@ -104,6 +104,17 @@ def annotate(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return both.select(*spec.columns, COPIES, broken_rules(spec).alias(RULE_LIST))
 
 
+def judge_distinct(distinct: DataFrame, spec: TableSpec, within: str) -> DataFrame:
+    """Distinct rows with the list of rules each breaks, as :func:`annotate` finds them.
+
+    All rows of a key must have one value of the column ``within``.  Rows that
+    are partitioned by it already are judged where they are.
+    """
+    counted = F.count_if(~(null_required(spec) | negative(spec))) if spec is LABELS else F.count(F.lit(1))
+    clash = (counted.over(Window.partitionBy(within, *spec.key)) > 1) & key_present(spec)
+    return distinct.withColumn("_clash", clash).select(*spec.columns, broken_rules(spec).alias(RULE_LIST), within)
+
+
 def _other_columns(spec: TableSpec) -> list[str]:
     return [c for c in spec.columns if c not in spec.key]
 

@@ -77,18 +77,27 @@ class BucketedTable:
         """The table's rows without the bucket column."""
         return self.read().drop(BUCKET)
 
-    def replace_buckets(self, df: DataFrame, buckets: Sequence[int]) -> None:
-        """Make the given buckets hold exactly the rows of ``df`` in those buckets."""
+    def gathered(self, df: DataFrame) -> DataFrame:
+        """``df`` with all rows of a bucket in one partition.
+
+        Their number is fixed: buckets are small and many, and adaptive
+        execution would give them all to one writer.
+        """
+        return df.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), BUCKET)
+
+    def replace_buckets(self, df: DataFrame, buckets: Sequence[int], gathered: bool = False) -> None:
+        """Make the given buckets hold exactly the rows of ``df`` in those buckets.
+
+        ``gathered`` says that few partitions of ``df`` have rows of the same
+        bucket, so that they can be written without a shuffle.
+        """
         buckets = sorted(set(int(b) for b in buckets))
         if not buckets:
             return
         rows = df.select(*[f.name for f in self.stored_schema.fields]).where(F.col(BUCKET).isin(buckets))
         version = self.versions.new_folder()
         try:
-            # A fixed number of writers: buckets are small and many, and adaptive
-            # execution would give them all to one.
-            writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            split = rows.repartition(writers, BUCKET).withColumn("part", F.col(BUCKET))
+            split = (rows if gathered else self.gathered(rows)).withColumn("part", F.col(BUCKET))
             split.write.partitionBy("part").parquet(f"{self.path}/{version}")
             old = self._folders()
             folders = {b: folder for b, folder in old.items() if int(b) not in buckets}

@@ -5,13 +5,14 @@ their time and by user, orders and reviews by ranges of their orderid, which
 grows with time.  So every row of a key shares a bucket, and a batch of new rows
 leaves the files of older ones alone:
 
-* ``seen``        – every distinct raw row received so far;
+* ``seen``        – every distinct raw row received so far, with the rules it breaks;
 * ``clean``       – the valid rows, cleaned, exactly as batch ingest keeps them;
 * ``quarantine``  – the invalid distinct rows with the rules they break.
 
 For each micro-batch, the touched buckets of ``seen`` become old ∪ batch,
-and ``clean`` and ``quarantine`` of those buckets are recomputed from
-``seen`` with the same validation code as the batch job.  Repeats and key
+judged by the same rules as in the batch job, and ``clean`` and ``quarantine``
+of those buckets are copied from it.  As a bucket has all rows of its keys, one
+shuffle by bucket serves to merge repeats, to judge and to write.  Repeats and key
 clashes therefore count across the whole stream whenever their rows arrive:
 a key that clashes later leaves ``clean``.  Equal rows with a NULL key still meet.
 """
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayfare.operators.ingest import clean_columns
-from wayfare.operators.validate import RULE_LIST, annotate
+from wayfare.operators.validate import RULE_LIST, judge_distinct
 from wayfare.sources.schemas import TableSpec
 from wayfare.streaming.buckets import BUCKET, BucketedTable, bucket_of
 
@@ -69,14 +70,14 @@ class StreamedTable:
         width: int | None = None,
     ) -> "StreamedTable":
         width = width or SLICE_WIDTH[spec.key[-1]]
-        quarantine_schema = T.StructType(
+        judged_schema = T.StructType(
             [*spec.schema.fields, T.StructField(RULE_LIST, T.ArrayType(T.StringType(), True), True)]
         )
         return cls(
             spec,
-            BucketedTable(spark, f"{root}/{spec.name}_seen", spec.schema, SLICES * buckets, width),
+            BucketedTable(spark, f"{root}/{spec.name}_seen", judged_schema, SLICES * buckets, width),
             BucketedTable(spark, f"{root}/{spec.name}", spec.schema, SLICES * buckets, width),
-            BucketedTable(spark, f"{root}/{spec.name}_quarantine", quarantine_schema, SLICES * buckets, width),
+            BucketedTable(spark, f"{root}/{spec.name}_quarantine", judged_schema, SLICES * buckets, width),
             buckets,
             width,
         )
@@ -87,17 +88,17 @@ class StreamedTable:
 
     def merge(self, batch: DataFrame) -> list[int]:
         """Fold one micro-batch in; returns the buckets it touched."""
-        rows = self.with_bucket(batch.select(*self.spec.columns).distinct())
+        rows = self.with_bucket(batch.select(*self.spec.columns))
         touched = sorted(r[BUCKET] for r in rows.select(BUCKET).distinct().collect())
         if not touched:
             return []
-        merged = self.seen.read(touched).unionByName(rows).distinct()
-        self.seen.replace_buckets(merged, touched)
-
-        current = self.seen.read(touched).drop(BUCKET)
-        annotated = annotate(current, self.spec)
-        valid = annotated.where(F.size(RULE_LIST) == 0).select(*self.spec.columns)
-        self.clean.replace_buckets(self.with_bucket(clean_columns(valid, self.spec)), touched)
-        invalid = annotated.where(F.size(RULE_LIST) > 0).select(*self.spec.columns, RULE_LIST)
-        self.quarantine.replace_buckets(self.with_bucket(invalid), touched)
+        merged = self.seen.gathered(self.seen.read(touched).drop(RULE_LIST).unionByName(rows)).distinct()
+        self.seen.replace_buckets(judge_distinct(merged, self.spec, BUCKET), touched, gathered=True)
+
+        # Its files hold one bucket each, and are copied as they are read.
+        judged = self.seen.read(touched)
+        valid = judged.where(F.size(RULE_LIST) == 0).select(*self.spec.columns)
+        self.clean.replace_buckets(self.with_bucket(clean_columns(valid, self.spec)), touched, gathered=True)
+        invalid = judged.where(F.size(RULE_LIST) > 0).select(*self.spec.columns, RULE_LIST)
+        self.quarantine.replace_buckets(self.with_bucket(invalid), touched, gathered=True)
         return touched
