@@ -79,3 +79,18 @@ def test_articles_keep_their_header_and_labelled_sections():
     assert [text for _, aside, _, text in page_blocks(source) if not aside] == [
         "Title", "First part.", "Earlier studies.", "Pensions."
     ]
+
+
+def test_unnamed_menus_go_also_in_articles_and_below_ids(spark):
+    # Made-up pages: no tag or label says what the menu and the offer are.
+    page = """<body><div id="post-{i}" class="box item-{i}"><div><span>Home</span> <span>Topics</span></div></div>
+        <article id="a{i}"><h1>Daily news</h1><p>Own text number {i}, long enough.</p><div>Get our app</div></article></body>"""
+    pages = [(i, f"http://a.example/{i}", page.format(i=i)) for i in range(20)]
+    # Near copies: only their last words differ.
+    copy = "<body><article><h1>Same</h1><p>A long text that all copies share.</p><div>Copy {i}</div></article></body>"
+    pages += [(100 + i, f"http://b.example/{i}", copy.format(i=i)) for i in range(20)]
+    rows = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)).collect()
+    texts = {row.page_id: row.text for row in rows}
+    assert texts == {i: f"Daily news\nOwn text number {i}, long enough." for i in range(20)} | {
+        100 + i: f"Same\nA long text that all copies share.\nCopy {i}" for i in range(20)
+    }

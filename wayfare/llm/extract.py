@@ -3,10 +3,11 @@
 The pages of a host are merged into one tree: a node is a path of tags with
 their classes, and keeps how often each content stood there.  A node whose
 pages mostly repeat the same content has low entropy and hence low importance:
-menus, notices and footers are such.  Each page then keeps its important
-blocks only.  What a tag or class states outright (a form, a footer, comments)
-counts as presentation of no importance on any site, unless it encloses the
-page's main part: a class such as "no-sidebar" often describes a whole page.
+menus, notices and footers are such, also within articles.  Each page then
+keeps its important blocks only.  What a tag or class states outright (a form,
+a footer, comments) counts as presentation of no importance on any site, unless
+it encloses the page's main part: a class such as "no-sidebar" often describes
+a whole page.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ LEAST_PAGES = 8
 LEAST_IMPORTANCE = 0.5
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S)
-_LABELS = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_LABELS = re.compile(r"(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements whose content is no text of the page.
 _RAW = {"script", "style", "noscript", "template", "svg", "title", "textarea", "iframe", "object", "math"}
 _INLINE = set(
@@ -47,12 +48,14 @@ _ASIDE_LABELS = set(
 _WHOLE = {"html", "body"}
 #: Elements in which a header is part of the text, and only whole labels such as "share" mark what is not.
 _MAIN = {"article", "main"}
+_HEADING = re.compile(r"/h[1-6][^/]*\Z")
 _MAIN_ROLE = re.compile(r"\brole\s*=\s*[\"']?main\b", re.I)
 # An opening tag of the first kind ends an open element of the second.
 _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}}
 _ENDS |= {"th": _ENDS["td"], "option": {"option"}}
 _ENDS |= dict.fromkeys("div ul ol table h1 h2 h3 h4 h5 h6 section article blockquote pre".split(), {"p"})
 _SPACES = re.compile(r"\s+")
+_DIGIT = re.compile(r"\d")
 
 
 class _Elements:
@@ -152,7 +155,8 @@ def page_blocks(source: str) -> list[tuple[str, bool, bool, str]]:
             continue
         while len(stack) > 1 and stack[-1][0] in _ENDS.get(tag, ()):
             stack.pop()
-        labels = " ".join("".join(found) for found in _LABELS.findall(rest)).lower() if "=" in rest else ""
+        found = [(name.lower(), "".join(values).lower()) for name, *values in _LABELS.findall(rest)] if "=" in rest else []
+        labels = " ".join(value for _, value in found)
         _, path, parent, main = stack[-1]
         # An article's own header is text, and its sections may be labelled "related-work".
         words = labels.split() if main else re.split(r"[^a-z]+", labels)
@@ -162,7 +166,9 @@ def page_blocks(source: str) -> list[tuple[str, bool, bool, str]]:
             elements.mains.append(element)
         elif tag == "article":
             elements.articles.append(element)
-        stack.append((tag, f"{path}/{tag}{'.' + labels if labels else ''}", element, main or tag in _MAIN))
+        # Ids and numbered classes name single pages, whose branches would never merge.
+        shared = " ".join(word for name, value in found if name != "id" for word in value.split() if not _DIGIT.search(word))
+        stack.append((tag, f"{path}/{tag}{'.' + shared if shared else ''}", element, main or tag in _MAIN))
     text.append(source[at:])
     close()
     marked = elements.mains or elements.articles
@@ -177,7 +183,7 @@ def host_of(url: Column) -> Column:
 
 
 def site_contents(pages: DataFrame) -> DataFrame:
-    """``host``, ``path`` and ``content`` of all blocks that neither their tags nor an article decide about.
+    """``host``, ``path`` and ``content`` of all blocks.
 
     ``page`` is the same for pages with the same blocks, and ``n`` counts equal
     blocks of a page.
@@ -188,9 +194,7 @@ def site_contents(pages: DataFrame) -> DataFrame:
             rows = []
             for host, source in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
                 blocks = page_blocks(source or "")
-                found = Counter(
-                    (path, xxhash.xxh3_64_intdigest(text) >> 1) for path, aside, main, text in blocks if not aside and not main
-                )
+                found = Counter((path, xxhash.xxh3_64_intdigest(text) >> 1) for path, _, _, text in blocks)
                 if found:
                     page = xxhash.xxh3_64_intdigest("\n".join(f"{path}\n{text}" for path, *_, text in blocks)) >> 1
                     rows += [(host, page, path, content, n) for (path, content), n in found.items()]
@@ -209,7 +213,7 @@ def unimportant_nodes(contents: DataFrame) -> DataFrame:
 
     Importance is the entropy of a node's contents, divided by its maximum for
     as many blocks.  Copies of a page count once, or else the text of a page
-    with many copies would look like a menu.  Articles are not judged by it.
+    with many copies would look like a menu.
     """
     distinct = contents.dropDuplicates(["host", "page", "path", "content"])
     counts = distinct.groupBy("host", "path", "content").agg(F.sum("n").alias("n"))
@@ -219,6 +223,20 @@ def unimportant_nodes(contents: DataFrame) -> DataFrame:
     return nodes.filter(low).groupBy("host").agg(F.collect_list("path").alias("paths"))
 
 
+def main_text(source: str, unimportant: set[str]) -> str:
+    """The important blocks of a page, joined by line ends.
+
+    Near copies repeat an article on many pages.  So its headings stay, and
+    all of it does where half of its text or more stands in unimportant nodes.
+    """
+    blocks = [(path, main, text) for path, aside, main, text in page_blocks(source) if not aside]
+    repeated = sum(len(text) for path, main, text in blocks if main and path in unimportant)
+    copied = 2 * repeated >= sum(len(text) for _, main, text in blocks if main)
+    return "\n".join(
+        text for path, main, text in blocks if path not in unimportant or main and (copied or _HEADING.search(path))
+    )
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every row of ``pages(page_id, url, html)``.
 
@@ -230,11 +248,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for source, paths in zip(batch.column("html").to_pylist(), batch.column("paths").to_pylist()):
-                dropped = set(paths or ())
-                blocks = page_blocks(source or "")
-                texts.append("\n".join(t for path, aside, main, t in blocks if not aside and (main or path not in dropped)))
+            sources = zip(batch.column("html").to_pylist(), batch.column("paths").to_pylist())
+            texts = [main_text(source or "", set(paths or ())) for source, paths in sources]
             columns = batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())
             sizes = pa.array([len(text) for text in texts], pa.int64())
             yield pa.RecordBatch.from_arrays([*columns, sizes], ["page_id", "url", "text", "n_chars"])
