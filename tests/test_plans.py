@@ -6,8 +6,11 @@ import re
 
 from pyspark.sql import functions as F
 
+from wayfare.operators.validate import clean_rows
 from wayfare.plans import feature_jobs
 from wayfare.plans.warehouse import warehouse_for
+from wayfare.sources.raw import read_raw
+from wayfare.sources.schemas import ACTIONS
 
 
 def _final_plan(df) -> str:
@@ -36,6 +39,14 @@ def test_action_statistics_shuffle_twice(spark, sf_mid):
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2
 
 
+def test_actions_are_shuffled_before_they_are_combined(spark, sf_small):
+    raw = read_raw(spark, sf_small, ACTIONS)
+    for df, shuffles in ((clean_rows(raw, ACTIONS), 1),):
+        plan = _final_plan(df)
+        assert len(re.findall(r"Exchange hashpartitioning", plan)) == shuffles
+        assert "Aggregate" not in plan.rsplit("Exchange hashpartitioning", 1)[1]
+
+
 def test_scoring_split_uses_the_stored_dictionary(spark, sf_small):
     codes = feature_jobs.province_codes(spark, sf_small)
     moved = codes.withColumn("code", (F.col("code") + 1000).cast("int"))
@@ -52,7 +63,6 @@ def test_scoring_split_uses_the_stored_dictionary(spark, sf_small):
 def test_materialize_query(spark, sf_small, scratch_dir):
     from wayfare.plans.load import cleaned
     from wayfare.plans.warehouse import Warehouse
-    from wayfare.sources.schemas import ACTIONS
 
     cleaned(spark, sf_small, ACTIONS).createOrReplaceTempView("clean_actions_view")
     wh = Warehouse(spark, scratch_dir + "/tables")

@@ -9,8 +9,9 @@ Rules, in the order they are reported:
 * ``duplicate_key`` – after collapsing repeats, another row has the same
   non-NULL key.  Every row of such a key is invalid.
 
-Valid rows alone (:func:`clean_rows`) take one shuffle, on the key.  Judging
-every row (:func:`annotate`) takes two, both partially aggregated map-side, so
+Valid rows alone (:func:`clean_rows`) take one shuffle.  Actions are shuffled as
+they are (:func:`spread_actions`), other tables after a partial aggregate by
+key.  Judging every row (:func:`annotate`) takes two, both partially aggregated map-side, so
 a hot key or a massively repeated row is combined before it is shuffled:
 
 1. ``groupBy(all columns).count()`` collapses exact repeats and keeps the copy
@@ -30,10 +31,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfare.sources.schemas import LABELS, TableSpec
+from wayfare.sources.schemas import ACTIONS, LABELS, TableSpec
 
 RULES = ("repeated_row", "null_required", "negative", "duplicate_key")
 
+PERIOD = "_period"
+PERIOD_SECONDS = 30 * 86_400
+
 COPIES = "copies"
 RULE_LIST = "rules"
 
@@ -69,9 +73,28 @@ def broken_rules(spec: TableSpec) -> Column:
     )
 
 
-def collapse_repeats(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Distinct rows of the declared columns with the number of raw copies of each."""
-    return raw.groupBy(*spec.columns).agg(F.count(F.lit(1)).alias(COPIES))
+def spread_actions(actions: DataFrame) -> DataFrame:
+    """``actions`` dealt out by user and ``_period`` of 30 days, a new column.
+
+    Few actions repeat, so combining them before this shuffle would fill a
+    task's memory and widen the rows for nothing.  Aggregates that group by
+    ``userid``, ``_period`` and more need no other shuffle, and later ones by
+    user start from one row per user and period.  The periods spread a busy
+    account over many tasks.
+    """
+    parts = int(actions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    period = F.floor(F.col("actionTime") / PERIOD_SECONDS)
+    return actions.withColumn(PERIOD, period).repartition(parts, "userid", PERIOD)
+
+
+def _placed(raw: DataFrame, spec: TableSpec) -> tuple[DataFrame, list[str]]:
+    """``raw`` ready to be grouped by key, and the columns to group by besides."""
+    return (spread_actions(raw), [PERIOD]) if spec is ACTIONS else (raw, [])
+
+
+def collapse_repeats(raw: DataFrame, spec: TableSpec, *within: str) -> DataFrame:
+    """Distinct rows of the declared columns, and those ``within``, with the number of raw copies of each."""
+    return raw.groupBy(*within, *spec.columns).agg(F.count(F.lit(1)).alias(COPIES))
 
 
 def annotate(raw: DataFrame, spec: TableSpec) -> DataFrame:
@@ -126,18 +149,18 @@ def _by_key(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """
     if spec is LABELS:
         raw = raw.where(~(null_required(spec) | negative(spec)))
+    raw, within = _placed(raw, spec)
     rows = F.count(F.lit(1))
     equal = [(F.count(c) == 0) | ((F.count(c) == rows) & (F.min(c) == F.max(c))) for c in _other_columns(spec)]
-    return raw.groupBy(*spec.key).agg(_all(equal).alias("_equal"), *[F.min(c).alias(c) for c in _other_columns(spec)])
+    return raw.groupBy(*within, *spec.key).agg(_all(equal).alias("_equal"), *[F.min(c).alias(c) for c in _other_columns(spec)])
 
 
 def clean_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """The valid rows alone, in one aggregation by key.
 
     Exact repeats merge by themselves; a key whose rows are all equal has its
-    least values for a row.  The aggregation combines map-side, so a hot key
-    or a hot repeated row is reduced before it is shuffled, and filters that
-    consumers add (say, non-NULL userid) push straight into the single scan.
+    least values for a row.  Filters that consumers add (say, non-NULL userid)
+    push straight into the single scan.
     """
     valid = F.col("_equal") & key_present(spec) & ~(null_required(spec) | negative(spec))
     return _by_key(raw, spec).where(valid).select(*spec.columns)
@@ -196,7 +219,7 @@ def violation_counts(raw: DataFrame, spec: TableSpec, table_name: str | None = N
     every distinct row of a user whose valid rows hold two labels).
 
     One linear plan: distinct rows, then one row per key carrying that key's
-    partial counts, then a global sum; every step combines map-side.
+    partial counts, then a global sum.
     """
     distinct = collapse_repeats(raw, spec)
     row_ok = ~(null_required(spec) | negative(spec))
