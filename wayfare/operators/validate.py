@@ -221,9 +221,10 @@ def violation_counts(raw: DataFrame, spec: TableSpec, table_name: str | None = N
     One linear plan: distinct rows, then one row per key carrying that key's
     partial counts, then a global sum.
     """
-    distinct = collapse_repeats(raw, spec)
+    raw, within = _placed(raw, spec)
+    distinct = collapse_repeats(raw, spec, *within)
     row_ok = ~(null_required(spec) | negative(spec))
-    per_key = distinct.groupBy(*spec.key).agg(
+    per_key = distinct.groupBy(*within, *spec.key).agg(
         F.sum(F.col(COPIES) - 1).alias("_repeats"),
         F.sum(F.when(null_required(spec), F.col(COPIES)).otherwise(0)).alias("_nulls"),
         F.sum(F.when(negative(spec), F.col(COPIES)).otherwise(0)).alias("_negatives"),
