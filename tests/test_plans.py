@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from wayfare.operators.crawlers import action_peaks
 from wayfare.operators.validate import clean_rows, violation_counts
 from wayfare.plans import feature_jobs
 from wayfare.plans.warehouse import warehouse_for
@@ -41,7 +42,7 @@ def test_action_statistics_shuffle_twice(spark, sf_mid):
 
 def test_actions_are_shuffled_before_they_are_combined(spark, sf_small):
     raw = read_raw(spark, sf_small, ACTIONS)
-    for df, shuffles in ((clean_rows(raw, ACTIONS), 1), (violation_counts(raw, ACTIONS), 1)):
+    for df, shuffles in ((clean_rows(raw, ACTIONS), 1), (violation_counts(raw, ACTIONS), 1), (action_peaks(raw), 3)):
         plan = _final_plan(df)
         assert len(re.findall(r"Exchange hashpartitioning", plan)) == shuffles
         assert "Aggregate" not in plan.rsplit("Exchange hashpartitioning", 1)[1]

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfare.operators.validate import PERIOD, spread_actions
+
 DEFAULT_WINDOW = 60
 DEFAULT_LIMIT = 10
 _DAY = 86_400
@@ -25,8 +27,8 @@ def action_peaks(actions: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     valid = F.col("userid").isNotNull() & F.col("actionTime").isNotNull()
     for name in ("userid", "actionType", "actionTime"):
         valid &= F.coalesce(F.col(name) >= 0, F.lit(True))
-    seconds = actions.select("userid", "actionType", "actionTime").where(valid).distinct()
-    seconds = seconds.groupBy("userid", F.col("actionTime").alias("time")).agg(F.count(F.lit(1)).alias("_n"))
+    seconds = spread_actions(actions.select("userid", "actionType", "actionTime").where(valid)).distinct()
+    seconds = seconds.groupBy("userid", PERIOD, F.col("actionTime").alias("time")).agg(F.count(F.lit(1)).alias("_n"))
     own = F.floor(F.col("time") / width)
     reached = F.floor((F.col("time") - (window - 1)) / width)
     placed = seconds.withColumn("_own", own).withColumn("_slice", F.explode(F.array_distinct(F.array(own, reached))))
