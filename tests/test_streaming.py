@@ -18,6 +18,7 @@ from wayfare.operators.aggregates import action_stats
 from wayfare.plans import feature_jobs, stream_jobs
 from wayfare.plans.load import cleaned, ingested
 from wayfare.sources.schemas import ACTIONS, COMMENTS, ORDERS
+from wayfare.streaming import ingest
 
 STREAMED = ("user_actions", "order_history", "user_comments")
 CHUNKS = 4
@@ -178,3 +179,24 @@ def test_a_batch_is_shuffled_once_by_bucket(spark, scratch_dir, monkeypatch):
     broken = {(r.userid, r.actionType): r.rules for r in actions.quarantine.rows().collect()}
     assert broken[2, 3] == broken[2, 4] == ["duplicate_key"] and broken[3, -1] == ["negative"]
     assert shuffles == [1, 0, 0] * 2
+
+
+def test_a_large_bucket_is_dealt_to_many_tasks(spark, scratch_dir, monkeypatch):
+    """One week of many actions, half of them of one user; keys still clash and repeats merge, whichever task has them."""
+    monkeypatch.setattr(ingest, "TASK_ROWS", 200)
+    actions = ingest.StreamedTable.at(spark, scratch_dir, ACTIONS)
+    single = [(1 if n % 2 else n, 1 + n % 9, 1000 + n) for n in range(2000)]
+    clashing = [(n, 1 + (n + 1) % 9, 1000 + n) for n in range(0, 2000, 100)]
+    # Made up: actions without a type, twice each, which are valid.
+    untyped = [(user, None, 5) for user in range(10)]
+    for rows in (single[:1500] + untyped, single[1000:] + clashing + untyped):
+        actions.merge(spark.createDataFrame(rows, ACTIONS.schema))
+    assert len(actions.seen.versions.current()["folders"]) == 1
+    held = actions.seen.read().groupBy(F.input_file_name()).count().agg(F.count("*").alias("files"), F.max("count").alias("most"))
+    found = held.first()
+    assert found.files >= 8 and found.most <= 600
+    clean = sorted((r.userid, r.actionTime) for r in actions.clean.rows().collect())
+    lost = {(user, time) for user, _, time in clashing}
+    assert clean == sorted({(user, time) for user, _, time in single + untyped} - lost)
+    assert {tuple(r.rules) for r in actions.quarantine.rows().collect()} == {("duplicate_key",)}
+    assert actions.quarantine.rows().count() == 2 * len(clashing)

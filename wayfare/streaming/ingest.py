@@ -12,7 +12,9 @@ leaves the files of older ones alone:
 For each micro-batch, the touched buckets of ``seen`` become old ∪ batch,
 judged by the same rules as in the batch job, and ``clean`` and ``quarantine``
 of those buckets are copied from it.  As a bucket has all rows of its keys, one
-shuffle by bucket serves to merge repeats, to judge and to write.  Repeats and key
+shuffle by bucket and key serves to merge repeats, to judge and to write: it cuts
+the sorted keys into ranges of similar size, so a large bucket takes several
+tasks, and the rows that a task holds do not grow with the bucket.  Repeats and key
 clashes therefore count across the whole stream whenever their rows arrive:
 a key that clashes later leaves ``clean``.  Equal rows with a NULL key still meet.
 """
@@ -38,6 +40,11 @@ SLICES = 4096
 # Seven days in seconds; ranges of ids.
 SLICE_WIDTH = {"actionTime": 604_800, "orderid": 65_536}
 
+# What one task merges and writes, roughly: a small batch makes few files, and a
+# large one does not fill a task's memory.
+TASK_ROWS = 500_000
+TASK_BUCKETS = 16
+
 
 def slice_of(column: str, width: int) -> Column:
     """The slice of a time or orderid, from 0 to ``SLICES`` - 1; 0 for NULL."""
@@ -89,10 +96,13 @@ class StreamedTable:
     def merge(self, batch: DataFrame) -> list[int]:
         """Fold one micro-batch in; returns the buckets it touched."""
         rows = self.with_bucket(batch.select(*self.spec.columns))
-        touched = sorted(r[BUCKET] for r in rows.select(BUCKET).distinct().collect())
+        arrived = {r[BUCKET]: r["count"] for r in rows.groupBy(BUCKET).count().collect()}
+        touched = sorted(arrived)
         if not touched:
             return []
-        merged = self.seen.gathered(self.seen.read(touched).drop(RULE_LIST).unionByName(rows)).distinct()
+        stored = self.seen.read(touched).drop(RULE_LIST)
+        tasks = 1 + (stored.count() + sum(arrived.values())) // TASK_ROWS + len(touched) // TASK_BUCKETS
+        merged = stored.unionByName(rows).repartitionByRange(tasks, BUCKET, *self.spec.key).distinct()
         self.seen.replace_buckets(judge_distinct(merged, self.spec, BUCKET), touched, gathered=True)
 
         # Its files hold one bucket each, and are copied as they are read.
